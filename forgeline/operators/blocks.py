@@ -172,3 +172,51 @@ def with_halo(df: DataFrame, lookback_us: int, block_us: int) -> DataFrame:
         .withColumn("_native", F.col("_h.n"))
         .drop("_h")
     )
+
+
+def running_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    cols: Sequence[str],
+    order: Sequence[str] = (US,),
+) -> DataFrame:
+    """Add ``<c>__run``: the sum of ``c`` over the rows up to and including this
+    one within ``keys`` in ``order``, nulls skipped (null while none seen).
+
+    Each block sums its own rows; a prefix sum over the per-block totals gives
+    what earlier blocks contribute.
+    """
+    w_past = _block_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = df
+    for c in cols:
+        inner = inner.withColumn(f"{c}__in", F.sum(F.col(c)).over(w_past))
+    totals = df.groupBy(*keys, BLK).agg(*[F.sum(c).alias(f"{c}__bt") for c in cols])
+    w_before = Window.partitionBy(*keys).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, BLK, *[F.sum(f"{c}__bt").over(w_before).alias(f"{c}__cb") for c in cols])
+    out = inner.join(carry, [*keys, BLK], "left")
+    for c in cols:
+        inside, before = F.col(f"{c}__in"), F.col(f"{c}__cb")
+        out = out.withColumn(
+            f"{c}__run",
+            F.when(inside.isNull(), before).when(before.isNull(), inside).otherwise(before + inside),
+        )
+    return out.drop(*[f"{c}__in" for c in cols], *[f"{c}__cb" for c in cols])
+
+
+def top_k_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    k: int,
+    rank_col: str = "rank",
+) -> DataFrame:
+    """The first ``k`` rows of every ``keys`` group in ``order``, ranked from 1.
+
+    Ranking happens in two rounds: first within each ``(keys, block)``, which
+    keeps at most ``k`` candidates per block, then over the candidates of the
+    whole group.  ``order`` must be a total order (add a tie-breaker).
+    """
+    local = Window.partitionBy(*keys, BLK).orderBy(*order)
+    candidates = df.withColumn("_lr", F.row_number().over(local)).where(F.col("_lr") <= k).drop("_lr")
+    overall = Window.partitionBy(*keys).orderBy(*order)
+    return candidates.withColumn(rank_col, F.row_number().over(overall)).where(F.col(rank_col) <= k)

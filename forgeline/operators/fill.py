@@ -44,16 +44,21 @@ def midpoint_fill(
     scanned = blocks.prev_next_observation(samples, list(keys), chans)
     out = scanned
     for c in chans:
-        prev, nxt = F.col(f"{c}__prev"), F.col(f"{c}__next")
-        mid = (prev + nxt) / F.lit(2)
-        if layout.is_position(c):
-            mid = round_half_away(mid, layout.fill_digits)
         if keep_observed:
             out = out.withColumn(f"{c}__obs", F.col(c))
-        out = out.withColumn(c, F.coalesce(F.col(c), mid, prev))
+        out = out.withColumn(c, midpoint_value(c, layout))
     return out.drop(*[f"{c}__prev" for c in chans], *[f"{c}__next" for c in chans])
 
 
+def midpoint_value(c: str, layout: SensorLayout = DEFAULT_LAYOUT) -> Column:
+    """Filled value of channel ``c`` from its ``__prev`` and ``__next`` scans."""
+    prev, nxt = F.col(f"{c}__prev"), F.col(f"{c}__next")
+    mid = (prev + nxt) / F.lit(2)
+    if layout.is_position(c):
+        mid = round_half_away(mid, layout.fill_digits)
+    return F.coalesce(F.col(c), mid, prev)
+
+
 def sample_hash(layout: SensorLayout = DEFAULT_LAYOUT) -> Column:
     """Content key of a filled sample: time (epoch microseconds), the twelve
     channels and the run id."""
