@@ -1,8 +1,12 @@
 """DuckDB SQL that states the expected rows of some queries.
 
-Each ``sql/<query>.sql`` file computes one query's result over views named
-after the raw tables (``readings``, ``delivered_readings``, ...), written
-independently of the Spark plans so that tests can compare the two.
+Each ``sql/<name>.sql`` file computes one result over views named after the
+raw tables (``readings``, ``delivered_readings``, ...), written with plain
+run-wide windows and independently of the Spark plans, so that tests can
+compare the two.  Files that use the shared sample and kinematics steps get
+``sql/kinematics_chain.fragment.sql`` prepended as common table
+expressions.  ``<query>.sql`` states every column of a query;
+``<query>_values.sql`` states all but its audit stamp and content keys.
 """
 
 from __future__ import annotations
@@ -10,7 +14,23 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+CHAIN = "kinematics_chain.fragment"
 
 
-def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+def _compose(body: str) -> str:
+    chain = (SQL_DIR / f"{CHAIN}.sql").read_text()
+    lines = [ln for ln in chain.splitlines() if not ln.startswith("--")]
+    return "WITH " + "\n".join(lines) + "\n" + body
+
+
+def reference_sql(partial: bool = False) -> dict[str, str]:
+    """Name -> SQL; with ``partial`` also the ``*_values`` statements."""
+    out = {}
+    for p in sorted(SQL_DIR.glob("*.sql")):
+        name = p.stem
+        if name.endswith(".fragment"):
+            continue
+        if name.endswith("_values") and not partial:
+            continue
+        out[name] = _compose(p.read_text())
+    return out
