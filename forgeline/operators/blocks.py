@@ -32,6 +32,20 @@ def add_block(df: DataFrame, block_us: int, time_col: str = "time") -> DataFrame
     )
 
 
+def keyed_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose keys and time are known.
+
+    Stating the non-null keys once, below the first shuffle, means the
+    per-block summaries and the rows they are joined back to share one
+    identical input plan, so Spark computes and shuffles it only once
+    (the summary branch reuses the exchange).
+    """
+    cond = F.col(US).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return df.where(cond)
+
+
 def cluster_by_block(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash-partition rows by ``(keys, block)``.
 

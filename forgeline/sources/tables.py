@@ -17,15 +17,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as one large file with a single row group is read by a
+    single task, which would then also do all of the per-row parsing.  When
+    the scan has fewer splits than the cluster has cores, the rows are
+    spread evenly first; scans of many files are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw readings: ``time`` text, ``value``, ``field``, ``robot_id``,
     ``run_uuid`` (a double) and ``sensor_type``."""
-    return read_table(spark, data_dir, "readings")
+    return spread_scan(read_table(spark, data_dir, "readings"))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late reading batches: ``batch_id``, ``landed_at`` and the raw columns."""
-    return read_table(spark, data_dir, "delivered_readings")
+    return spread_scan(read_table(spark, data_dir, "delivered_readings"))
 
 
 def read_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
