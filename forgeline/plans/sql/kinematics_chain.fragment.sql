@@ -15,6 +15,16 @@ parsed AS (
          CAST(CAST(r.run_uuid AS HUGEINT) AS VARCHAR) AS run_uuid
   FROM readings r, ws
 ),
+clean AS (
+  SELECT DISTINCT r.time AS raw_time, r.value, r.field AS raw_field, r.robot_id AS raw_robot, r.run_uuid AS raw_run,
+         r.sensor_type AS raw_sensor,
+         CAST(CAST(r.time AS TIMESTAMPTZ) AS TIMESTAMP) AS t, epoch_us(CAST(r.time AS TIMESTAMPTZ)) AS us,
+         trim(r.field, ws.chars) AS field, CAST(r.robot_id AS VARCHAR) AS robot_id,
+         trim(r.sensor_type, ws.chars) AS sensor_type,
+         trim(r.field, ws.chars) || '_' || CAST(r.robot_id AS VARCHAR) AS channel,
+         CAST(CAST(r.run_uuid AS HUGEINT) AS VARCHAR) AS run_uuid
+  FROM readings r, ws
+),
 obs AS (
   SELECT run_uuid, us, min(t) AS t,
     min(value) FILTER (WHERE channel = 'fx_1') AS fx_1, min(value) FILTER (WHERE channel = 'fx_2') AS fx_2,
