@@ -226,19 +226,25 @@ def robot_separation(filled: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -
 
 
 def force_position_correlation(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Pearson correlation of each arm's total force with its depth ``z``."""
+    """Pearson correlation of each arm's total force with its depth ``z``.
+
+    Written as covariance over the root of the variance product so that a
+    constant series gives null instead of a division by zero.
+    """
     aggs = []
     for r in layout.robots:
         f, z = F.col(f"f{r}"), F.col(f"z_{r}")
         ok = usable(f) & usable(z)
         fv, zv = F.when(ok, f), F.when(ok, z)
-        aggs += [F.count(fv).alias(f"n_{r}"), F.corr(fv, zv).alias(f"_c{r}"),
+        aggs += [F.count(fv).alias(f"n_{r}"), F.covar_pop(fv, zv).alias(f"_c{r}"),
                  F.var_pop(fv).alias(f"_vf{r}"), F.var_pop(zv).alias(f"_vz{r}")]
     g = kin.groupBy("run_uuid").agg(*aggs)
     cols = []
     for r in layout.robots:
-        valid = (F.col(f"n_{r}") >= 2) & (F.col(f"_vf{r}") > 0) & (F.col(f"_vz{r}") > 0)
-        cols += [F.col(f"n_{r}"), F.when(valid, F.col(f"_c{r}")).alias(f"corr_f{r}_z{r}")]
+        vf, vz = F.col(f"_vf{r}"), F.col(f"_vz{r}")
+        valid = (F.col(f"n_{r}") >= 2) & (vf > 0) & (vz > 0)
+        corr = F.col(f"_c{r}") / F.sqrt(vf * vz)
+        cols += [F.col(f"n_{r}"), F.when(valid, corr).alias(f"corr_f{r}_z{r}")]
     return g.select("run_uuid", *cols)
 
 

@@ -20,6 +20,9 @@ CHAIN = "kinematics_chain.fragment"
 def _compose(body: str) -> str:
     chain = (SQL_DIR / f"{CHAIN}.sql").read_text()
     lines = [ln for ln in chain.splitlines() if not ln.startswith("--")]
+    head = body.lstrip()
+    if head[:4].upper() == "WITH":
+        return "WITH " + "\n".join(lines) + ",\n" + head[4:].lstrip()
     return "WITH " + "\n".join(lines) + "\n" + body
 
 
