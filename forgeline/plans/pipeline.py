@@ -77,8 +77,7 @@ def staged_base_values(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, et
     """Base values exactly as the staged tables produce them.
 
     Clean, pivot and match as published; then one row per distinct
-    ``(run, time, twelve channels)`` and the same gap fill as the fused
-    plan.  Every grouping includes the time block, so after the first
+    ``(run, time, twelve channels)``, gaps filled as in the fused plan.  Every grouping includes the time block, so after the first
     repartition no other large shuffle is needed.
     """
     etl_ts = etl_ts or now_utc()
@@ -90,7 +89,17 @@ def staged_base_values(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, et
     collapsed = matched.drop("raw_record_hash_code", "etl_update_ts").dropDuplicates(
         ["run_uuid", blocks.BLK, "time", *layout.channels]
     )
-    filled = midpoint_fill(collapsed, layout)
+    # A gap is null on every row of its instant, so its fill comes from other
+    # instants.  Filling the per-instant minima once and sharing the result
+    # with every row of the instant makes the choice at a conflicting
+    # neighbour deterministic (the smallest value, as in the fused samples).
+    per_instant = collapsed.groupBy("run_uuid", blocks.BLK, blocks.US).agg(
+        *[F.min(c).alias(c) for c in layout.channels])
+    fills = midpoint_fill(per_instant, layout).select(
+        "run_uuid", blocks.BLK, blocks.US, *[F.col(c).alias(f"{c}__fill") for c in layout.channels])
+    filled = collapsed.join(fills, ["run_uuid", blocks.BLK, blocks.US]).select(
+        "run_uuid", "time", blocks.BLK, blocks.US,
+        *[F.coalesce(F.col(c), F.col(f"{c}__fill")).alias(c) for c in layout.channels])
     return filled.select(*base_values_columns(layout, etl_ts))
 
 

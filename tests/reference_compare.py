@@ -57,6 +57,15 @@ def _close(a, b, rel=1e-9):
 
 def mismatches(ref: pd.DataFrame, got: pd.DataFrame, limit: int = 5) -> list[str]:
     cols = list(ref.columns)
+    ref, got = ref.copy(), got.copy()
+    for c in cols:
+        kinds = {ref[c].dtype.kind, got[c].dtype.kind}
+        if "f" in kinds and kinds != {"f"}:
+            # a nullable integer column arrives as float on one side
+            ref[c] = ref[c].astype(object).where(ref[c].notna(), None)
+            got[c] = got[c].astype(object).where(got[c].notna(), None)
+            ref[c] = ref[c].map(lambda v: None if v is None else int(v))
+            got[c] = got[c].map(lambda v: None if v is None else int(v))
     floats = [c for c in cols if ref[c].dtype.kind == "f" or got[c].dtype.kind == "f"]
     keys = [c for c in cols if c not in floats]
 
