@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forgeline.config import DEFAULT_LAYOUT, SensorLayout
 from forgeline.operators.clean import known_channel, with_channel
 from forgeline.operators.motion import usable
+from forgeline.operators.quantiles import exact_percentiles
 
 
 def channel_values(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -25,8 +26,8 @@ def channel_values(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> D
 def flag_outliers(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, k: float = 3.0) -> DataFrame:
     """Readings outside ``[q1 - k*iqr, q3 + k*iqr]`` of their run and channel."""
     vals = channel_values(clean, layout)
-    quart = vals.groupBy("run_uuid", "channel").agg(F.percentile("value", [0.25, 0.75]).alias("_q"))
-    quart = quart.select("run_uuid", "channel", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    quart = exact_percentiles(vals, ["run_uuid", "channel"], "value", [0.25, 0.75])
+    quart = quart.select("run_uuid", "channel", F.col("p_0").alias("q1"), F.col("p_1").alias("q3"))
     joined = vals.join(quart, ["run_uuid", "channel"])
     iqr = F.col("q3") - F.col("q1")
     out = joined.where((F.col("value") < F.col("q1") - iqr * k) | (F.col("value") > F.col("q3") + iqr * k))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forgeline.config import DEFAULT_LAYOUT, SensorLayout
 from forgeline.operators import blocks
 from forgeline.operators.kinematics import _plain_sum
+from forgeline.operators.quantiles import exact_percentiles
 from forgeline.operators.stats import whole_ms_between
 
 
@@ -149,16 +150,18 @@ def run_activity_split(stats: DataFrame, idle: DataFrame) -> DataFrame:
 
 def velocity_percentiles(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT,
                          qs=(0.5, 0.95, 0.99)) -> DataFrame:
-    """Exact percentiles (linear interpolation between ranks) of ``v1``/``v2``."""
+    """Exact percentiles (linear interpolation between ranks) of ``v1``/``v2``.
+
+    Uses the distributed exact selection of :mod:`forgeline.operators.quantiles`,
+    so a long run is never sorted or gathered in one task.
+    """
     names = [f"p{int(round(q * 100))}" for q in qs]
-    outs = []
+    out = kin.select("run_uuid").distinct()
     for r in layout.robots:
-        v = F.col(f"v{r}")
-        pct = F.percentile(F.when(usable(v), v), list(qs))
-        outs.append(pct.alias(f"_v{r}"))
-    g = kin.groupBy("run_uuid").agg(*outs)
-    cols = [F.col(f"_v{r}")[i].alias(f"v{r}_{n}") for r in layout.robots for i, n in enumerate(names)]
-    return g.select("run_uuid", *cols)
+        pct = exact_percentiles(kin, ["run_uuid"], f"v{r}", qs)
+        out = out.join(pct.select("run_uuid", *[F.col(f"p_{i}").alias(f"v{r}_{n}") for i, n in enumerate(names)]),
+                       "run_uuid", "left")
+    return out
 
 
 def peak_force_top_k(kin: DataFrame, k: int = 10, robot: str = "1") -> DataFrame:

@@ -10,6 +10,7 @@ from forgeline.config import DEFAULT_LAYOUT, SensorLayout
 from forgeline.functions.ids import fits_signed_64, id_digits
 from forgeline.functions.text import parse_utc_time, trim_white_space
 from forgeline.operators import blocks
+from forgeline.operators.quantiles import exact_percentiles
 from forgeline.operators.clean import RAW_COLUMNS, clean_columns, known_channel, with_channel
 
 
@@ -143,12 +144,14 @@ def sampling_interval_stats(intervals: DataFrame, layout: SensorLayout = DEFAULT
     """Per stream: instants, median and longest interval, and long gaps."""
     nominal = F.when(F.col("sensor_type") == layout.encoder_type, F.lit(layout.nominal_period_ms["encoder"])) \
         .otherwise(F.lit(layout.nominal_period_ms["load_cell"]))
-    return intervals.groupBy("run_uuid", "robot_id", "sensor_type").agg(
+    keys = ["run_uuid", "robot_id", "sensor_type"]
+    g = intervals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("instants"),
-        F.percentile(F.col("interval_ms"), 0.5).alias("median_interval_ms"),
         F.max("interval_ms").alias("max_interval_ms"),
         F.count(F.when(F.col("interval_ms") > nominal * 3, 1)).alias("long_gaps"),
     )
+    med = exact_percentiles(intervals, keys, "interval_ms", [0.5]).select(*keys, F.col("p_0").alias("median_interval_ms"))
+    return g.join(med, keys, "left").select(*keys, "instants", "median_interval_ms", "max_interval_ms", "long_gaps")
 
 
 def sensor_dropouts(intervals: DataFrame, min_gap_ms: float = 100.0) -> DataFrame:
