@@ -8,7 +8,7 @@ written therefore leaves every earlier table readable and unchanged, and
 several tables published together switch over together.  Nothing is ever
 deleted; old versions stay until an operator clears them.
 
-The root comes from the session: ``forgeline.store.dir`` if set, else a
+The root comes from the session: ``spark.forgeline.store.dir`` if set, else a
 folder under the cluster's shared ``spark.checkpoint.dir``.
 """
 
@@ -31,7 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession) -> str:
-    value = spark.conf.get("forgeline.store.dir", None)
+    value = spark.conf.get("spark.forgeline.store.dir", None)
     if value:
         return value.rstrip("/")
     return shared_dir(spark) + "/forgeline-store"
