@@ -72,10 +72,11 @@ def iterative_sigma_clip(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT
 def force_linear_model(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Per run and arm, OLS fit of total force on speed, acceleration and depth.
 
-    The normal equations (sums of products of the four regressors and the
-    target) are built with one grouped aggregate; each group's 4x4 system
-    is then solved inside the executors (``mapInPandas`` over the summary
-    rows), and r2 comes from the same sums.
+    Two grouped aggregates: the group means, then the sums of products of
+    the centred regressors and target (centring keeps the normal equations
+    well conditioned).  Each group's 3x3 system is solved inside the
+    executors (``mapInPandas`` over the summary rows); the intercept and r2
+    follow from the same sums.
     """
     parts = []
     for r in layout.robots:
@@ -86,14 +87,15 @@ def force_linear_model(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) ->
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    regs = ["one", "x1", "x2", "x3"]
-    term = {"one": F.lit(1.0), "x1": F.col("x1"), "x2": F.col("x2"), "x3": F.col("x3")}
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy")]
-    for i, a in enumerate(regs):
-        aggs.append(F.sum(term[a] * F.col("y")).alias(f"xy_{i}"))
-        for j in range(i, len(regs)):
-            aggs.append(F.sum(term[a] * term[regs[j]]).alias(f"xx_{i}_{j}"))
-    sums = rows.groupBy("run_uuid", "robot_id").agg(*aggs)
+    keys = ["run_uuid", "robot_id"]
+    names = ["y", "x1", "x2", "x3"]
+    means = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m_{c}") for c in names])
+    centred = rows.join(means, keys).select(*keys, *[(F.col(c) - F.col(f"m_{c}")).alias(c) for c in names])
+    aggs = []
+    for i in range(4):
+        for j in range(i, 4):
+            aggs.append(F.sum(F.col(names[i]) * F.col(names[j])).alias(f"s_{i}_{j}"))
+    sums = centred.groupBy(*keys).agg(*aggs).join(means, keys)
 
     def solve(pdf):
         import numpy as np
@@ -104,17 +106,19 @@ def force_linear_model(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) ->
             res = {"run_uuid": row["run_uuid"], "robot_id": row["robot_id"], "n": n,
                    "b0": None, "b_speed": None, "b_accel": None, "b_depth": None, "r2": None}
             if n >= 4:
-                xtx = np.zeros((4, 4))
-                for i in range(4):
-                    for j in range(i, 4):
-                        xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"]
-                xty = np.array([row[f"xy_{i}"] for i in range(4)])
-                beta = np.linalg.solve(xtx, xty) if np.linalg.matrix_rank(xtx) == 4 else None
-                if beta is not None:
-                    sst = row["syy"] - row["sy"] ** 2 / n
-                    sse = row["syy"] - 2 * beta @ xty + beta @ xtx @ beta
-                    res.update(b0=beta[0], b_speed=beta[1], b_accel=beta[2], b_depth=beta[3],
-                               r2=(1 - sse / sst) if sst > 0 else None)
+                xx = np.array([[row[f"s_{min(i, j)}_{max(i, j)}"] for j in range(1, 4)] for i in range(1, 4)])
+                xy = np.array([row[f"s_0_{i}"] for i in range(1, 4)])
+                d = np.sqrt(np.diag(xx))
+                if np.all(d > 0):
+                    scaled = xx / np.outer(d, d)
+                    eig = np.linalg.eigvalsh(scaled)
+                    if eig.min() > 1e-12 * eig.max():
+                        b = np.linalg.solve(scaled, xy / d) / d
+                        b0 = row["m_y"] - b @ np.array([row["m_x1"], row["m_x2"], row["m_x3"]])
+                        sst = row["s_0_0"]
+                        sse = sst - 2 * b @ xy + b @ xx @ b
+                        res.update(b0=b0, b_speed=b[0], b_accel=b[1], b_depth=b[2],
+                                   r2=(1 - sse / sst) if sst > 0 else None)
             out.append(res)
         return pd.DataFrame(out, columns=["run_uuid", "robot_id", "n", "b0", "b_speed", "b_accel", "b_depth", "r2"])
 
