@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forgeline.config import DEFAULT_LAYOUT
 from forgeline.functions.ids import id_digits
 from forgeline.functions.text import trim_white_space
-from forgeline.operators import approx, blocks, fill_variants, models, motion, quality
+from forgeline.operators import approx, blocks, fill_variants, models, motion, paths, quality
 from forgeline.operators.clean import clean_readings, clean_rows, known_channel, with_channel
 from forgeline.operators.fill import base_values_columns, sample_hash
 from forgeline.operators.stats import runtime_stats
@@ -369,3 +369,13 @@ def load_clean_rows(spark, data_dir):
 
 def base_values_of(filled: DataFrame) -> DataFrame:
     return filled.select(*base_values_columns(L, P.now_utc()))
+
+
+def layer_segmentation_job(spark, data_dir):
+    """Forming layers of every run and arm, by depth steps of 1 mm."""
+    return paths.layer_segmentation(_filled(spark, data_dir), L)
+
+
+def dtw_run_alignment_job(spark, data_dir):
+    """Arm-1 tool path of each run aligned with the run before it."""
+    return paths.dtw_run_alignment(_filled(spark, data_dir), L)
