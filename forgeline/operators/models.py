@@ -34,19 +34,21 @@ def flag_outliers(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, k: fl
     return out.select("run_uuid", "channel", "raw_record_hash_code", "time", "value", "q1", "q3")
 
 
-def iterative_sigma_clip(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, k: float = 4.0,
-                         max_rounds: int = 50) -> DataFrame:
+def iterative_sigma_clip(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, k: float = 4.0) -> DataFrame:
     """Per run and channel, drop values beyond ``k`` standard deviations until
     a round drops nothing.
 
     Each round is one grouped aggregate (mean, population deviation) and a
     join back; groups that converged stop changing, and the loop ends when a
-    whole round drops no value anywhere.  The round count is bounded by
-    ``max_rounds``.
+    whole round drops no value anywhere.  Every round that continues drops
+    at least one value, so the loop ends; each round's state is
+    checkpointed to cut the lineage.
     """
     vals = channel_values(clean, layout).select("run_uuid", "channel", "value").withColumn("_keep", F.lit(True))
     vals = vals.withColumn("_drop_round", F.lit(None).cast("int"))
-    for rnd in range(1, max_rounds + 1):
+    rnd = 0
+    while True:
+        rnd += 1
         stats = vals.where("_keep").groupBy("run_uuid", "channel").agg(
             F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s")
         )

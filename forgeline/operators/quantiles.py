@@ -5,7 +5,9 @@ ranks of each group.  Instead of sorting a group (or keeping a map of its
 values), every wanted rank is narrowed down by histogram refinement: the
 group's current value range is cut into ``buckets`` equal slices, one
 grouped count per (target, slice) locates the slice that holds the rank,
-and the next round looks only inside that slice.  Each round is an ordinary
+and the next round looks only inside that slice, whose value span is at
+most a ``buckets``-th of the last one, so every open rank settles after
+finitely many rounds.  Each round is an ordinary
 aggregate with map-side partial counts over the rows still in range, so the
 data shrinks by about the bucket count per round; a target is settled when
 its slice holds one distinct value or few enough rows to rank them in a
@@ -27,7 +29,6 @@ def exact_percentiles(
     qs: Sequence[float],
     buckets: int = 4096,
     small: int = 4096,
-    max_rounds: int = 64,
 ) -> DataFrame:
     """One row per group of ``keys`` with ``p_<i>`` for every ``qs[i]``.
 
@@ -55,7 +56,7 @@ def exact_percentiles(
     ).checkpoint(eager=True)
 
     tkeys = [*keys, "qi", "side"]
-    for _ in range(max_rounds):
+    while True:
         open_t = state.where(F.col("answer").isNull())
         if open_t.limit(1).count() == 0:
             break
