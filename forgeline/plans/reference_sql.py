@@ -17,13 +17,35 @@ SQL_DIR = Path(__file__).with_name("sql")
 CHAIN = "kinematics_chain.fragment"
 
 
+DEFAULT_SOURCE = ("source_readings AS (SELECT time, value, field, robot_id, run_uuid, sensor_type "
+                  "FROM readings)")
+
+
+def _split_source(body: str) -> tuple[str, str]:
+    """A leading ``WITH source_readings AS (...)`` CTE, and the rest."""
+    head = body.lstrip()
+    if not head.upper().startswith("WITH SOURCE_READINGS AS ("):
+        return DEFAULT_SOURCE, body
+    start = head.index("(")
+    depth = 0
+    for i in range(start, len(head)):
+        depth += {"(": 1, ")": -1}.get(head[i], 0)
+        if depth == 0:
+            rest = head[i + 1:].lstrip()
+            rest = rest[1:].lstrip() if rest.startswith(",") else rest
+            return head[len("WITH "):i + 1], ("WITH " + rest) if not rest.upper().startswith("SELECT") else rest
+    raise ValueError("unbalanced source_readings definition")
+
+
 def _compose(body: str) -> str:
     chain = (SQL_DIR / f"{CHAIN}.sql").read_text()
     lines = [ln for ln in chain.splitlines() if not ln.startswith("--")]
+    source, body = _split_source(body)
+    prefix = "WITH " + source + ",\n" + "\n".join(lines)
     head = body.lstrip()
     if head[:4].upper() == "WITH":
-        return "WITH " + "\n".join(lines) + ",\n" + head[4:].lstrip()
-    return "WITH " + "\n".join(lines) + "\n" + body
+        return prefix + ",\n" + head[4:].lstrip()
+    return prefix + "\n" + body
 
 
 def reference_sql(partial: bool = False) -> dict[str, str]:

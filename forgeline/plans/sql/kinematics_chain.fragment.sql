@@ -2,6 +2,8 @@
 -- run-wide windows: one row per run and instant, the smallest value per
 -- channel, midpoint fill (positions rounded to 3 decimals), trailing
 -- carry-forward, then unsigned displacement, speed and acceleration.
+-- It reads the CTE source_readings (the readings table unless a statement
+-- defines it first).
 ws AS (
   SELECT chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(133) || chr(160) || chr(5760)
       || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199)
@@ -13,7 +15,7 @@ parsed AS (
          r.value,
          trim(r.field, ws.chars) || '_' || CAST(r.robot_id AS VARCHAR) AS channel,
          CAST(CAST(r.run_uuid AS HUGEINT) AS VARCHAR) AS run_uuid
-  FROM readings r, ws
+  FROM source_readings r, ws
 ),
 clean AS (
   SELECT DISTINCT r.time AS raw_time, r.value, r.field AS raw_field, r.robot_id AS raw_robot, r.run_uuid AS raw_run,
@@ -23,7 +25,7 @@ clean AS (
          trim(r.sensor_type, ws.chars) AS sensor_type,
          trim(r.field, ws.chars) || '_' || CAST(r.robot_id AS VARCHAR) AS channel,
          CAST(CAST(r.run_uuid AS HUGEINT) AS VARCHAR) AS run_uuid
-  FROM readings r, ws
+  FROM source_readings r, ws
 ),
 obs AS (
   SELECT run_uuid, us, min(t) AS t,
