@@ -1,4 +1,7 @@
-"""Builders of small raw reading tables for unit tests."""
+"""Builders of small raw reading tables for unit tests.
+
+All readings built here are made up for the tests; none come from a real cell.
+"""
 
 from __future__ import annotations
 
