@@ -82,13 +82,12 @@ def prev_next_observation(
     """
     w_in = _block_window(keys, order)
     w_past = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = df
+    scans = {}
     for c in cols:
-        inner = inner.withColumn(f"{c}__pin", F.last(F.col(c), ignorenulls=True).over(w_past))
+        scans[f"{c}__pin"] = F.last(F.col(c), ignorenulls=True).over(w_past)
         if want_next:
-            inner = inner.withColumn(
-                f"{c}__nin", F.coalesce(F.col(c), _lead_ignore_nulls(c).over(w_in))
-            )
+            scans[f"{c}__nin"] = F.coalesce(F.col(c), _lead_ignore_nulls(c).over(w_in))
+    inner = df.withColumns(scans)
 
     def keyed(c: str) -> Column:
         return F.when(
@@ -109,10 +108,12 @@ def prev_next_observation(
     carry = summary.select(*keys, BLK, *carry_cols)
 
     out = inner.join(carry, [*keys, BLK], "left")
+    merged = {}
     for c in cols:
-        out = out.withColumn(f"{c}__prev", F.coalesce(F.col(f"{c}__pin"), F.col(f"{c}__cprev")))
+        merged[f"{c}__prev"] = F.coalesce(F.col(f"{c}__pin"), F.col(f"{c}__cprev"))
         if want_next:
-            out = out.withColumn(f"{c}__next", F.coalesce(F.col(f"{c}__nin"), F.col(f"{c}__cnext")))
+            merged[f"{c}__next"] = F.coalesce(F.col(f"{c}__nin"), F.col(f"{c}__cnext"))
+    out = out.withColumns(merged)
     drop = [f"{c}__pin" for c in cols] + [f"{c}__cprev" for c in cols]
     if want_next:
         drop += [f"{c}__nin" for c in cols] + [f"{c}__cnext" for c in cols]
@@ -134,13 +135,12 @@ def previous_rows(
     """
     w_in = _block_window(keys, order)
     w_all = Window.partitionBy(*keys, BLK)
-    inner = (
-        df.withColumn(name, record)
-        .withColumn("_rn", F.row_number().over(w_in))
-        .withColumn("_bn", F.count(F.lit(1)).over(w_all))
-        .withColumn("_l1", F.lag(F.col(name), 1).over(w_in))
-        .withColumn("_l2", F.lag(F.col(name), 2).over(w_in))
-    )
+    inner = df.withColumn(name, record).withColumns({
+        "_rn": F.row_number().over(w_in),
+        "_bn": F.count(F.lit(1)).over(w_all),
+        "_l1": F.lag(F.col(name), 1).over(w_in),
+        "_l2": F.lag(F.col(name), 2).over(w_in),
+    })
     tail = inner.where(F.col("_rn") > F.col("_bn") - 2)
     summary = tail.groupBy(*keys, BLK).agg(
         F.max(F.when(F.col("_rn") == F.col("_bn"), F.struct(F.col(name).alias("r")))).getField("r").alias("_t0"),
@@ -155,12 +155,10 @@ def previous_rows(
     )
     out = inner.join(carry, [*keys, BLK], "left")
     rn = F.col("_rn")
-    out = out.withColumn(
-        f"{name}__lag1", F.when(rn >= 2, F.col("_l1")).otherwise(F.col("_p1"))
-    ).withColumn(
-        f"{name}__lag2",
-        F.when(rn >= 3, F.col("_l2")).when(rn == 2, F.col("_p1")).otherwise(F.col("_p2")),
-    )
+    out = out.withColumns({
+        f"{name}__lag1": F.when(rn >= 2, F.col("_l1")).otherwise(F.col("_p1")),
+        f"{name}__lag2": F.when(rn >= 3, F.col("_l2")).when(rn == 2, F.col("_p1")).otherwise(F.col("_p2")),
+    })
     return out.drop("_rn", "_bn", "_l1", "_l2", "_p1", "_p2")
 
 
@@ -201,19 +199,16 @@ def running_sums(
     what earlier blocks contribute.
     """
     w_past = _block_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = df
-    for c in cols:
-        inner = inner.withColumn(f"{c}__in", F.sum(F.col(c)).over(w_past))
+    inner = df.withColumns({f"{c}__in": F.sum(F.col(c)).over(w_past) for c in cols})
     totals = df.groupBy(*keys, BLK).agg(*[F.sum(c).alias(f"{c}__bt") for c in cols])
     w_before = Window.partitionBy(*keys).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, BLK, *[F.sum(f"{c}__bt").over(w_before).alias(f"{c}__cb") for c in cols])
     out = inner.join(carry, [*keys, BLK], "left")
+    sums = {}
     for c in cols:
         inside, before = F.col(f"{c}__in"), F.col(f"{c}__cb")
-        out = out.withColumn(
-            f"{c}__run",
-            F.when(inside.isNull(), before).when(before.isNull(), inside).otherwise(before + inside),
-        )
+        sums[f"{c}__run"] = F.when(inside.isNull(), before).when(before.isNull(), inside).otherwise(before + inside)
+    out = out.withColumns(sums)
     return out.drop(*[f"{c}__in" for c in cols], *[f"{c}__cb" for c in cols])
 
 
@@ -245,13 +240,10 @@ def running_min(
     """Add ``<c>__min``: the smallest ``c`` up to and including this row
     within ``keys`` in ``order`` (nulls skipped), block by block."""
     w_past = _block_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = df
-    for c in cols:
-        inner = inner.withColumn(f"{c}__in", F.min(F.col(c)).over(w_past))
+    inner = df.withColumns({f"{c}__in": F.min(F.col(c)).over(w_past) for c in cols})
     lows = df.groupBy(*keys, BLK).agg(*[F.min(c).alias(f"{c}__bm") for c in cols])
     w_before = Window.partitionBy(*keys).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
     carry = lows.select(*keys, BLK, *[F.min(f"{c}__bm").over(w_before).alias(f"{c}__cb") for c in cols])
-    out = inner.join(carry, [*keys, BLK], "left")
-    for c in cols:
-        out = out.withColumn(f"{c}__min", F.least(F.col(f"{c}__in"), F.col(f"{c}__cb")))
+    out = inner.join(carry, [*keys, BLK], "left").withColumns(
+        {f"{c}__min": F.least(F.col(f"{c}__in"), F.col(f"{c}__cb")) for c in cols})
     return out.drop(*[f"{c}__in" for c in cols], *[f"{c}__cb" for c in cols])

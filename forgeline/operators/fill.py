@@ -43,10 +43,9 @@ def midpoint_fill(
     chans = layout.channels
     scanned = blocks.prev_next_observation(samples, list(keys), chans)
     out = scanned
-    for c in chans:
-        if keep_observed:
-            out = out.withColumn(f"{c}__obs", F.col(c))
-        out = out.withColumn(c, midpoint_value(c, layout))
+    if keep_observed:
+        out = out.withColumns({f"{c}__obs": F.col(c) for c in chans})
+    out = out.withColumns({c: midpoint_value(c, layout) for c in chans})
     return out.drop(*[f"{c}__prev" for c in chans], *[f"{c}__next" for c in chans])
 
 

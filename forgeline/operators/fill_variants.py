@@ -38,9 +38,7 @@ def fill_leading_gaps(observed: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT
 
 def _scan_with_times(observed: DataFrame, layout: SensorLayout) -> DataFrame:
     chans = layout.channels
-    df = observed
-    for c in chans:
-        df = df.withColumn(f"{c}_t", F.when(F.col(c).isNotNull(), F.col(blocks.US)))
+    df = observed.withColumns({f"{c}_t": F.when(F.col(c).isNotNull(), F.col(blocks.US)) for c in chans})
     cols = [x for c in chans for x in (c, f"{c}_t")]
     return blocks.prev_next_observation(df, ["run_uuid"], cols)
 

@@ -54,8 +54,9 @@ def with_kinematics(
     l1, l2 = F.col("_rec__lag1"), F.col("_rec__lag2")
     dt = _whole_ms(F.col(blocks.US) - l1.getField("us"))
     dt_prev = _whole_ms(l1.getField("us") - l2.getField("us"))
-    df = df.withColumn("dt", dt).withColumn("_dt_prev", dt_prev)
+    df = df.withColumns({"dt": dt, "_dt_prev": dt_prev})
     dt, dt_prev = F.col("dt"), F.col("_dt_prev")
+    per_axis = {}
     for c in pos:
         cur, p1, p2 = F.col(c), l1.getField(c), l2.getField(c)
         disp = F.abs(cur - p1)
@@ -63,21 +64,20 @@ def with_kinematics(
         speed_prev = _rate(F.abs(p1 - p2), dt_prev)
         signed = _rate(cur - p1, dt)
         signed_prev = _rate(p1 - p2, dt_prev)
-        df = (
-            df.withColumn(f"{c}_displacement", disp)
-            .withColumn(layout.speed_name(c), speed)
-            .withColumn(layout.accel_name(c), _per_second(F.abs(speed - speed_prev), dt))
-            .withColumn("s" + layout.speed_name(c), signed)
-            .withColumn("s" + layout.accel_name(c), _per_second(signed - signed_prev, dt))
-        )
+        per_axis[f"{c}_displacement"] = disp
+        per_axis[layout.speed_name(c)] = speed
+        per_axis[layout.accel_name(c)] = _per_second(F.abs(speed - speed_prev), dt)
+        per_axis["s" + layout.speed_name(c)] = signed
+        per_axis["s" + layout.accel_name(c)] = _per_second(signed - signed_prev, dt)
+    df = df.withColumns(per_axis)
+    totals = {}
     for r in layout.robots:
         axes = layout.arm_channels(r, layout.position_fields)
         forces = layout.arm_channels(r, layout.force_fields)
-        df = (
-            df.withColumn(f"v{r}", _plain_sum([F.col(layout.speed_name(c)) for c in axes]))
-            .withColumn(f"a{r}", _plain_sum([F.col(layout.accel_name(c)) for c in axes]))
-            .withColumn(f"f{r}", _plain_sum([F.abs(F.col(c)) for c in forces]))
-        )
+        totals[f"v{r}"] = _plain_sum([F.col(layout.speed_name(c)) for c in axes])
+        totals[f"a{r}"] = _plain_sum([F.col(layout.accel_name(c)) for c in axes])
+        totals[f"f{r}"] = _plain_sum([F.abs(F.col(c)) for c in forces])
+    df = df.withColumns(totals)
     return df.drop("_rec", "_rec__lag1", "_rec__lag2", "_dt_prev")
 
 
