@@ -67,9 +67,8 @@ def _clash(texts: DataFrame, recipes: DataFrame, size: int) -> bool:
     """
     def take_apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["body"]:
-                if parts := chunks(text):
-                    yield pd.DataFrame({"identifier": [_identifier(c, size) for c in parts], "content": parts})
+            parts = [c for text in batch["body"] for c in chunks(text)]
+            yield pd.DataFrame({"identifier": [_identifier(c, size) for c in parts], "content": parts})
 
     repeated = recipes.select(F.explode("recipe").alias("identifier")).groupBy("identifier").count().where("count > 1").select("identifier")
     contents = texts.select("body").mapInPandas(take_apart, "identifier binary, content binary")
