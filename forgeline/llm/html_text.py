@@ -3,8 +3,8 @@
 Markup settles most of a page: what stands in an article element is article
 text, menus and footers are not.  What markup leaves open is judged by
 repetition.  The word streams of a host's pages are put in a row and their
-suffixes sorted; runs of words that several pages share are the site's own
-boilerplate and go, and what only one page says stays.
+suffixes sorted; blocks made up of runs of words that several pages share are
+the site's own boilerplate and go, and what only one page says stays.
 """
 
 from __future__ import annotations
@@ -137,8 +137,9 @@ def host_texts(pages: list[str | None], run: int = 8) -> list[str]:
     """Main text of pages of one host.
 
     A page with an article element gives that element's blocks.  Otherwise the
-    open blocks count, less the runs of words shared with other pages; a page
-    that shares all of its words is a copy of another and keeps them.
+    open blocks count, less those of which most words lie in runs shared with
+    other pages; a page that shares all of its blocks is a copy of another and
+    keeps them.
     """
     parsed = [page_blocks(p) for p in pages]
     outside = [[w for kind, text in blocks if kind != ARTICLE for w in text.split(" ")] for blocks in parsed]
@@ -149,13 +150,10 @@ def host_texts(pages: list[str | None], run: int = 8) -> list[str]:
         if done:
             texts.append(" ".join(text for kind, text in blocks if kind == ARTICLE))
             continue
-        words, at = [], 0
-        for kind, text in blocks:
-            here = text.split(" ")
-            words += [(w, c) for w, c in zip(here, covered[at : at + len(here)]) if kind == OPEN]
-            at += len(here)
-        own = [w for w, c in words if not c]
-        texts.append(" ".join(own or [w for w, _ in words]))
+        ends = np.cumsum([len(text.split(" ")) for _, text in blocks]).tolist()
+        common = [covered[a:b].mean() > 0.5 for a, b in zip([0, *ends], ends)]
+        own = [text for (kind, text), c in zip(blocks, common) if kind == OPEN and not c]
+        texts.append(" ".join(own or [text for kind, text in blocks if kind == OPEN]))
     return texts
 
 

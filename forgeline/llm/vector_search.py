@@ -21,6 +21,8 @@ from forgeline.llm.frames import checkpointed
 
 #: Queries compared with a block of candidates at a time, which bounds the scores held.
 QUERIES_AT_ONCE = 128
+#: Scores beyond the range of a long become its ends.
+LARGEST = 2**63 - 1
 _RESULT = "query_id long, vec_id long, score long"
 
 
@@ -42,12 +44,11 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inner products of whole numbers, exact; beyond the range of a long, its nearest end."""
+def _whole(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same numbers, as Python's unbounded ones where sums of products could exceed what a double holds exactly."""
     if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * max(1, a.shape[1]) < 2.0**53:
-        return a @ b.T
-    exact = np.array([[int(x) for x in row] for row in a], object) @ np.array([[int(x) for x in row] for row in b], object).T
-    return np.clip(exact, -(2**63), 2**63 - 1)
+        return a, b
+    return tuple(np.array([[int(x) for x in row] for row in m], object).reshape(m.shape) for m in (a, b))
 
 
 def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
@@ -66,15 +67,15 @@ def _search(queries: pd.DataFrame, found: pd.DataFrame, k: int, slices: int) ->
     parts = []
     if len(queries) and len(found):
         width = max(map(len, [*queries["vector"], *found["found"]]))
-        wanted, given = _matrix(queries["vector"], width), _matrix(found["found"], width)
+        wanted, given = _whole(_matrix(queries["vector"], width), _matrix(found["found"], width))
         asked, ids = queries["vec_id"].to_numpy(), found["found_id"].to_numpy()
         cuts = np.linspace(0, width, slices + 1).astype(int)
         for at in range(0, len(asked), QUERIES_AT_ONCE):
             some = slice(at, at + QUERIES_AT_ONCE)
-            partial = np.stack([_products(wanted[some, a:b], given[:, a:b]) for a, b in zip(cuts, cuts[1:])])
+            partial = np.stack([wanted[some, a:b] @ given[:, a:b].T for a, b in zip(cuts, cuts[1:])])
             if "cutoff" in queries:
                 cutoff = queries["cutoff"].to_numpy()[some]
-                q, c = np.nonzero((partial >= cutoff[:, None] / slices).any(axis=0))
+                q, c = np.nonzero((partial * slices >= cutoff[:, None]).any(axis=0))
                 score = partial[:, q, c].sum(axis=0)
                 keep = (score >= cutoff[q]) & (asked[some][q] != ids[c])
             else:
@@ -85,7 +86,7 @@ def _search(queries: pd.DataFrame, found: pd.DataFrame, k: int, slices: int) ->
                 keep = asked[some][q] != ids[c]
             q, c, score = q[keep], c[keep], score[keep]
             best = _best(q, ids[c], score, k)
-            parts.append(pd.DataFrame({"query_id": asked[some][q[best]], "vec_id": ids[c[best]], "score": np.array(score[best], object).astype("int64")}))
+            parts.append(pd.DataFrame({"query_id": asked[some][q[best]], "vec_id": ids[c[best]], "score": np.clip(score[best], -LARGEST, LARGEST).astype("int64")}))
     return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
 
@@ -112,6 +113,6 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 5, slices:
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = lambda df: df.withColumn("rank", F.row_number().over(by_score))
     # with fewer than k leaders there is no cutoff, and every candidate counts
-    leaders = ranked(searched(queries)).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("cutoff"))
-    limited = queries.join(checkpointed(leaders), "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(float("-inf"))))
+    leaders = ranked(searched(queries)).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
+    limited = queries.join(checkpointed(leaders), "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(-LARGEST)))
     return ranked(searched(limited)).where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
