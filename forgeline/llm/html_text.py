@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgeline.operators.quality import broadcast_if_small
+
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text of the page.
@@ -167,8 +169,12 @@ def extract_main_text(pages: DataFrame, pages_at_once: int = 512, run: int = 8)
     other.  Repeated rows are each returned.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    hosts = pages.select(host.alias("host")).groupBy("host").count().select("host", F.ceil(F.col("count") / pages_at_once).alias("parts"))
-    dealt = pages.select("page_id", "url", "html", host.alias("host")).join(hosts, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))
+    counts = pages.select(host.alias("host")).groupBy("host").count()
+    large = counts.where(F.col("count") > pages_at_once).select("host", F.ceil(F.col("count") / pages_at_once).alias("parts"))
+    hosted = pages.select("page_id", "url", "html", host.alias("host")).join(broadcast_if_small(large, 100_000), "host", "left")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
+    # without this, the pages of a host would stay together after a join by host
+    dealt = hosted.withColumn("part", part).repartition("host", "part")
 
     def extract(part: pd.DataFrame) -> pd.DataFrame:
         texts = host_texts(list(part["html"]), run)
