@@ -42,7 +42,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096
         for batch in batches:
             rows = []
             texts = [t if isinstance(t, str) else "" for t in batch["text"]]
-            coded = (ids for part in text_slices(texts, 2_000_000) for ids in tokenizer.batch_ids(texts[part]))
+            coded = (ids for part in text_slices(texts, 1_000_000) for ids in tokenizer.batch_ids(texts[part]))
             for doc_id, ids in zip(batch["doc_id"], coded):
                 ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):

@@ -11,6 +11,8 @@ _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Longer words are tokenised each time.
 _LONGEST_WORD = 64
+#: So many stems of words are remembered, for new words that share them.
+_MOST_STEMS = 150_000
 #: Ends of words that the tokenizer splits off letters.
 _TRAILING = ".,;:!?%$*#&|"
 
@@ -60,6 +62,8 @@ class WordTokenizer:
             self._stems.update(zip(part, each))
 
     def _new_ids(self, words: list[str]) -> list[np.ndarray]:
+        if len(self._stems) > _MOST_STEMS:
+            self._stems = {}
         parts = []
         for word in words:
             stem = word.rstrip(_TRAILING)
@@ -105,7 +109,7 @@ class WordTokenizer:
         start, end = edges[::2], edges[1::2]
         if len(self._powers) <= len(data):
             inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-            self._powers, self._inverses = (np.cumprod(np.append(np.uint64(1), np.full(2 * len(data), b)), dtype=np.uint64) for b in (_BASE, inverse))
+            self._powers, self._inverses = (np.cumprod(np.append(np.uint64(1), np.full(len(data) + len(data) // 4, b)), dtype=np.uint64) for b in (_BASE, inverse))
         summed = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * self._powers[: len(data)], dtype=np.uint64))
         keys = np.maximum((summed[end] - summed[start]) * self._inverses[start], np.uint64(1))     # 0 marks a free slot
         long = end - start > _LONGEST_WORD
