@@ -17,7 +17,7 @@ UNICODE_WHITE_SPACE = (
 # date and time, 0 to 6 fraction digits, and 'Z' or '+00:00' as the zone.
 ISO_UTC_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|\+00:00)$"
+    r"(\.[0-9]{1,6})?(Z|\+00:00)\z"
 )
 
 
@@ -43,7 +43,3 @@ def parse_utc_time_strict(col: Column) -> Column:
     return F.when(parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("time text does not parse: "), F.coalesce(col.cast("string"), F.lit("NULL"))))
     )
-
-
-def time_is_parseable(col: Column) -> Column:
-    return parse_utc_time(col).isNotNull()

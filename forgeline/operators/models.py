@@ -9,7 +9,7 @@ covariance matrix, cluster centres) ever reach the Spark driver.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeline.config import DEFAULT_LAYOUT, SensorLayout
@@ -53,7 +53,8 @@ def iterative_sigma_clip(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT
             F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s")
         )
         marked = vals.join(stats, ["run_uuid", "channel"], "left").withColumn(
-            "_out", F.col("_keep") & (F.abs(F.col("value") - F.col("_m")) > F.col("_s") * k)
+            # the mean of equal values can be off by a rounding step
+            "_out", F.col("_keep") & (F.col("_s") > 0) & (F.abs(F.col("value") - F.col("_m")) > F.col("_s") * k)
         )
         vals = marked.select(
             "run_uuid", "channel", "value",
@@ -74,30 +75,26 @@ def iterative_sigma_clip(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT
 def force_linear_model(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Per run and arm, OLS fit of total force on speed, acceleration and depth.
 
-    Two grouped aggregates: the group means, then the sums of products of
-    the centred regressors and target (centring keeps the normal equations
-    well conditioned).  Each group's 3x3 system is solved inside the
+    One grouped aggregate gives the means and the sums of products of the
+    centred regressors and target (centring keeps the normal equations well
+    conditioned); it is combined before the shuffle, so a long run is spread
+    over many tasks.  Every run and arm has a row; without a usable sample
+    its ``n`` is 0 and the rest null.  Each group's 3x3 system is solved inside the
     executors (``mapInPandas`` over the summary rows); the intercept and r2
     follow from the same sums.
     """
+    names = ["y", "x1", "x2", "x3"]
     parts = []
     for r in layout.robots:
         f, v, a, z = (F.col(f"f{r}"), F.col(f"v{r}"), F.col(f"a{r}"), F.col(f"z_{r}"))
         ok = usable(f) & usable(v) & usable(a) & usable(z)
-        parts.append(kin.where(ok).select("run_uuid", F.lit(r).alias("robot_id"),
-                                          f.alias("y"), v.alias("x1"), a.alias("x2"), z.alias("x3")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+        parts.append(F.struct(F.lit(r).alias("robot_id"), *[F.when(ok, c).alias(n) for n, c in zip(names, (f, v, a, z))]))
     keys = ["run_uuid", "robot_id"]
-    names = ["y", "x1", "x2", "x3"]
-    means = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m_{c}") for c in names])
-    centred = rows.join(means, keys).select(*keys, *[(F.col(c) - F.col(f"m_{c}")).alias(c) for c in names])
-    aggs = []
-    for i in range(4):
-        for j in range(i, 4):
-            aggs.append(F.sum(F.col(names[i]) * F.col(names[j])).alias(f"s_{i}_{j}"))
-    sums = centred.groupBy(*keys).agg(*aggs).join(means, keys)
+    rows = kin.select("run_uuid", F.explode(F.array(*parts)).alias("arm")).select("run_uuid", "arm.*")
+    products = [
+        (F.covar_pop(names[i], names[j]) * F.count("y")).alias(f"s_{i}_{j}") for i in range(4) for j in range(i, 4)
+    ]
+    sums = rows.groupBy(*keys).agg(F.count("y").alias("n"), *[F.avg(c).alias(f"m_{c}") for c in names], *products)
 
     def solve(pdf):
         import numpy as np
@@ -128,10 +125,6 @@ def force_linear_model(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) ->
     return sums.mapInPandas(lambda batches: (solve(pdf) for pdf in batches), schema)
 
 
-def motion_state_features(kin: DataFrame) -> list[Column]:
-    return [F.col("v1"), F.col("a1"), F.col("f1")]
-
-
 def kmeans_motion_states(kin: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     """Cluster samples of arm 1 by (speed, acceleration, force) into ``k`` states.
 

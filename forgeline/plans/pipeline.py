@@ -224,11 +224,6 @@ def runtime_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(TRNS_LAYER, "runtime_stats")
 
 
-def runtime_stats_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runtime statistics without writing anything."""
-    return runtime_stats(kinematics(read_readings(spark, data_dir)), DEFAULT_LAYOUT, now_utc())
-
-
 def sensor_etl_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: publish the four tables together, return the statistics."""
     outputs = run_sensor_etl(spark, read_readings(spark, data_dir), TableStore(spark))

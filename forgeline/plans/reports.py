@@ -14,8 +14,8 @@ from forgeline.config import DEFAULT_LAYOUT
 from forgeline.functions.ids import id_digits
 from forgeline.functions.text import trim_white_space
 from forgeline.operators import approx, blocks, fill_variants, models, motion, paths, quality
-from forgeline.operators.clean import clean_readings, clean_rows, known_channel, with_channel
-from forgeline.operators.fill import base_values_columns, sample_hash
+from forgeline.operators.clean import clean_readings, known_channel, with_channel
+from forgeline.operators.fill import sample_hash
 from forgeline.operators.stats import runtime_stats
 from forgeline.plans import pipeline as P
 from forgeline.sources import tables
@@ -258,8 +258,12 @@ def approx_heavy_runs_job(spark, data_dir):
 
 
 def bernoulli_sample_readings_job(spark, data_dir):
-    """About one raw reading in a hundred, reproducibly."""
-    return approx.bernoulli_sample(_raw(spark, data_dir), 0.01, seed=17)
+    """About one raw reading in a hundred, reproducibly.
+
+    Samples the scan itself: spreading the rows over the cores first would
+    make the choice depend on their number.
+    """
+    return approx.bernoulli_sample(tables.read_table(spark, data_dir, "readings"), 0.01, seed=17)
 
 
 # ------------------------------------------------------------ quality
@@ -363,14 +367,6 @@ def quarantine_readings_job(spark, data_dir):
     return flagged.where(F.col("reason").isNotNull()).select(*quality.QUARANTINE_COLUMNS)
 
 
-def load_clean_rows(spark, data_dir):
-    return clean_rows(_raw(spark, data_dir), P.now_utc(), strict=False)
-
-
-def base_values_of(filled: DataFrame) -> DataFrame:
-    return filled.select(*base_values_columns(L, P.now_utc()))
-
-
 def layer_segmentation_job(spark, data_dir):
     """Forming layers of every run and arm, by depth steps of 1 mm."""
     return paths.layer_segmentation(_filled(spark, data_dir), L)
