@@ -229,21 +229,3 @@ def top_k_per_key(
     candidates = df.withColumn("_lr", F.row_number().over(local)).where(F.col("_lr") <= k).drop("_lr")
     overall = Window.partitionBy(*keys).orderBy(*order)
     return candidates.withColumn(rank_col, F.row_number().over(overall)).where(F.col(rank_col) <= k)
-
-
-def running_min(
-    df: DataFrame,
-    keys: Sequence[str],
-    cols: Sequence[str],
-    order: Sequence[str] = (US,),
-) -> DataFrame:
-    """Add ``<c>__min``: the smallest ``c`` up to and including this row
-    within ``keys`` in ``order`` (nulls skipped), block by block."""
-    w_past = _block_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = df.withColumns({f"{c}__in": F.min(F.col(c)).over(w_past) for c in cols})
-    lows = df.groupBy(*keys, BLK).agg(*[F.min(c).alias(f"{c}__bm") for c in cols])
-    w_before = Window.partitionBy(*keys).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = lows.select(*keys, BLK, *[F.min(f"{c}__bm").over(w_before).alias(f"{c}__cb") for c in cols])
-    out = inner.join(carry, [*keys, BLK], "left").withColumns(
-        {f"{c}__min": F.least(F.col(f"{c}__in"), F.col(f"{c}__cb")) for c in cols})
-    return out.drop(*[f"{c}__in" for c in cols], *[f"{c}__cb" for c in cols])

@@ -128,18 +128,22 @@ def force_linear_model(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) ->
 def kmeans_motion_states(kin: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     """Cluster samples of arm 1 by (speed, acceleration, force) into ``k`` states.
 
-    Features are standardised and clustered with Spark ML's distributed
+    Features are taken as logarithms, as single jerks reach accelerations far
+    above all others, then standardised and clustered with Spark ML's distributed
     k-means; states are numbered by increasing mean speed, so state 0 is the
-    stillest (idle) and the last the fastest (approach).
+    stillest (idle) and the last the fastest (approach).  Pass samples of
+    plausible readings: a few spikes would take up whole clusters.  The three
+    features are checkpointed, because every pass of the fit reads them.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
+    features = ["v1", "a1", "f1"]
     data = kin.where(usable(F.col("v1")) & usable(F.col("a1")) & usable(F.col("f1"))).select(
-        "run_uuid", "time", "v1", "a1", "f1")
+        "run_uuid", "time", "v1", "a1", "f1", *[F.log1p(c).alias(f"_log_{c}") for c in features]).checkpoint(eager=True)
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=["v1", "a1", "f1"], outputCol="_raw"),
+        VectorAssembler(inputCols=[f"_log_{c}" for c in features], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         KMeans(featuresCol="_x", predictionCol="_c", k=k, seed=seed),
     ])
@@ -156,32 +160,28 @@ def force_anomaly_scores(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT)
     """Mahalanobis distance of each sample's arm force vector from all runs.
 
     The model is the mean and covariance of (fx, fy, fz) of each arm over
-    every usable sample of every run: a fixed 3x3 matrix per arm, computed
-    with one aggregate.  ``score_<k>`` is the distance of the sample's force
+    every complete sample of every run: a fixed 3x3 matrix per arm, computed
+    with one aggregate.  Pass samples of plausible readings: spikes would
+    widen the model until nothing looks unusual.  ``score_<k>`` is the distance of the sample's force
     vector; null where the vector is incomplete.
     """
-    out = kin.select("run_uuid", "time", *layout.force_channels)
-    for r in layout.robots:
-        fs = layout.arm_channels(r, layout.force_fields)
-        ok = usable(F.col(fs[0])) & usable(F.col(fs[1])) & usable(F.col(fs[2]))
-        usable_rows = kin.where(ok)
-        aggs = [F.avg(c).alias(f"m{i}") for i, c in enumerate(fs)]
-        aggs += [F.covar_pop(fs[i], fs[j]).alias(f"c{i}{j}") for i in range(3) for j in range(i, 3)]
-        model = usable_rows.agg(*aggs).first()
-        if model is None or model["m0"] is None:
-            out = out.withColumn(f"score_{r}", F.lit(None).cast("double"))
+    axes = {r: layout.arm_channels(r, layout.force_fields) for r in layout.robots}
+    complete = {r: usable(F.col(fs[0])) & usable(F.col(fs[1])) & usable(F.col(fs[2])) for r, fs in axes.items()}
+    aggs = []
+    for r, fs in axes.items():
+        known = [F.when(complete[r], F.col(c)) for c in fs]
+        aggs += [F.avg(c).alias(f"m{r}_{i}") for i, c in enumerate(known)]
+        aggs += [F.covar_pop(known[i], known[j]).alias(f"c{r}_{i}{j}") for i in range(3) for j in range(i, 3)]
+    forces = kin.select("run_uuid", "time", *layout.force_channels).checkpoint(eager=True)
+    model = forces.agg(*aggs).first()
+    scores = []
+    for r, fs in axes.items():
+        if model[f"m{r}_0"] is None:
+            scores.append(F.lit(None).cast("double").alias(f"score_{r}"))
             continue
-        mean = np.array([model[f"m{i}"] for i in range(3)])
-        cov = np.zeros((3, 3))
-        for i in range(3):
-            for j in range(i, 3):
-                cov[i, j] = cov[j, i] = model[f"c{i}{j}"]
+        cov = np.array([[model[f"c{r}_{min(i, j)}{max(i, j)}"] for j in range(3)] for i in range(3)])
         inv = np.linalg.pinv(cov)
-        d = [F.col(c) - F.lit(float(mean[i])) for i, c in enumerate(fs)]
-        quad = None
-        for i in range(3):
-            for j in range(3):
-                t = d[i] * d[j] * F.lit(float(inv[i, j]))
-                quad = t if quad is None else quad + t
-        out = out.withColumn(f"score_{r}", F.when(ok, F.sqrt(F.greatest(quad, F.lit(0.0)))))
-    return out.select("run_uuid", "time", *[f"score_{r}" for r in layout.robots])
+        d = [F.col(c) - F.lit(model[f"m{r}_{i}"]) for i, c in enumerate(fs)]
+        quad = sum(d[i] * d[j] * F.lit(float(inv[i, j])) for i in range(3) for j in range(3))
+        scores.append(F.when(complete[r], F.sqrt(F.greatest(quad, F.lit(0.0)))).alias(f"score_{r}"))
+    return forces.select("run_uuid", "time", *scores)

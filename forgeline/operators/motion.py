@@ -148,6 +148,12 @@ def run_activity_split(stats: DataFrame, idle: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ per run
 
 
+def arm_speeds(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row per sample and arm: ``quantity`` (``v1``, ``v2``) and its ``value``."""
+    speeds = [F.struct(F.lit(f"v{r}").alias("quantity"), F.col(f"v{r}").alias("value")) for r in layout.robots]
+    return kin.select("run_uuid", F.inline(F.array(*speeds)))
+
+
 def velocity_percentiles(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT,
                          qs=(0.5, 0.95, 0.99)) -> DataFrame:
     """Exact percentiles (linear interpolation between ranks) of ``v1``/``v2``.
@@ -155,13 +161,10 @@ def velocity_percentiles(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT,
     Uses the distributed exact selection of :mod:`forgeline.operators.quantiles`,
     so a long run is never sorted or gathered in one task.
     """
-    names = [f"p{int(round(q * 100))}" for q in qs]
-    out = kin.select("run_uuid").distinct()
-    for r in layout.robots:
-        pct = exact_percentiles(kin, ["run_uuid"], f"v{r}", qs)
-        out = out.join(pct.select("run_uuid", *[F.col(f"p_{i}").alias(f"v{r}_{n}") for i, n in enumerate(names)]),
-                       "run_uuid", "left")
-    return out
+    pct = exact_percentiles(arm_speeds(kin, layout), ["run_uuid", "quantity"], "value", qs)
+    return pct.groupBy("run_uuid").agg(*[
+        F.max(F.when(F.col("quantity") == f"v{r}", F.col(f"p_{i}"))).alias(f"v{r}_p{int(round(q * 100))}")
+        for r in layout.robots for i, q in enumerate(qs)])
 
 
 def peak_force_top_k(kin: DataFrame, k: int = 10, robot: str = "1") -> DataFrame:

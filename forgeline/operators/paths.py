@@ -1,4 +1,4 @@
-"""Tool-path structure: forming layers and run-to-run path alignment."""
+"""Run-to-run alignment of tool paths."""
 
 from __future__ import annotations
 
@@ -7,42 +7,6 @@ from pyspark.sql import functions as F
 
 from forgeline.config import DEFAULT_LAYOUT, SensorLayout
 from forgeline.operators import blocks
-from forgeline.operators.motion import usable
-from forgeline.operators.stats import whole_ms_between
-
-
-def layer_segmentation(filled: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, step_mm: float = 1.0) -> DataFrame:
-    """Split every run and arm into forming layers by depth.
-
-    The tool presses down layer after layer.  With ``z0`` the arm's first
-    depth in the run and ``m`` the lowest depth reached so far, a sample
-    belongs to layer ``floor((z0 - m) / step_mm)``; layers are therefore
-    consecutive stretches of the run.  One row per run, arm and layer with
-    its time span, sample count and depth below ``z0``.  The running
-    minimum is a block scan, so long runs are split across tasks.
-    """
-    parts = []
-    for r in layout.robots:
-        z = F.col(f"z_{r}")
-        parts.append(filled.where(usable(z)).select(
-            "run_uuid", F.lit(r).alias("robot_id"), "time", blocks.US, z.alias("z")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    keys = ["run_uuid", "robot_id"]
-    rows = blocks.add_block(rows.drop(blocks.US), layout.block_us)
-    first = rows.groupBy(*keys).agg(F.min(F.struct(blocks.US, "z")).getField("z").alias("z0"))
-    scanned = blocks.running_min(rows, keys, ["z"]).join(first, keys)
-    layer = F.floor((F.col("z0") - F.col("z__min")) / F.lit(step_mm)).cast("int")
-    g = scanned.withColumn("layer", layer).groupBy(*keys, "layer").agg(
-        F.min("time").alias("start_time"), F.max("time").alias("end_time"),
-        F.count(F.lit(1)).alias("samples"), F.min("z").alias("min_z"), F.avg("z").alias("mean_z"),
-        F.first("z0").alias("z0"))
-    return g.select(
-        *keys, "layer", "start_time", "end_time",
-        whole_ms_between(F.col("start_time"), F.col("end_time")).alias("duration_ms"), "samples",
-        (F.col("z0") - F.col("min_z")).alias("depth_mm"), "min_z", "mean_z",
-    )
 
 
 def path_points(filled: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, robot: str = "1",

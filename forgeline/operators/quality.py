@@ -317,6 +317,16 @@ def with_quarantine_reason(rows: DataFrame, limits: DataFrame, layout: SensorLay
     return joined.withColumn("reason", quarantine_reason(lim, layout)).drop("_ch", "_min", "_max")
 
 
+def plausible_readings(parsed: DataFrame, limits: DataFrame) -> DataFrame:
+    """Readings with a number inside the inclusive limits of their channel.
+
+    Leaves out nulls, NaNs, spikes and readings of channels without limits.
+    """
+    bounds = broadcast_if_small(limits.select("channel", "min_value", "max_value"), 10_000)
+    inside = F.col("value").between(F.col("min_value"), F.col("max_value"))
+    return with_channel(parsed).join(bounds, "channel").where(inside).drop("channel", "min_value", "max_value")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
     n = df.limit(max_rows + 1).count()

@@ -12,6 +12,9 @@ aggregate with map-side partial counts over the rows still in range, so the
 data shrinks by about the bucket count per round; a target is settled when
 its slice holds one distinct value or few enough rows to rank them in a
 bounded window.
+
+The rows of a group carry a salt and the targets are joined to them on group
+and salt, so one large group is looked through by many tasks.
 """
 
 from __future__ import annotations
@@ -29,18 +32,20 @@ def exact_percentiles(
     qs: Sequence[float],
     buckets: int = 4096,
     small: int = 4096,
+    salts: int = 32,
 ) -> DataFrame:
-    """One row per group of ``keys`` with ``p_<i>`` for every ``qs[i]``.
+    """One row per group of ``keys`` with ``p_<i>`` for every ``qs[i]`` and ``n``.
 
-    Null and NaN values are ignored; a group without values yields nulls.
-    The result equals the interpolated percentile at position
-    ``(n - 1) * q`` of the sorted values.
+    ``n`` counts the group's values.  Null and NaN values are ignored; a group
+    without values yields nulls.  The result equals the interpolated percentile
+    at position ``(n - 1) * q`` of the sorted values.
     """
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    found = F.when(~F.isnan(value), F.col(value))
+    vals = df.select(*keys, found.alias("_v"), (F.monotonically_increasing_id() % salts).alias("_salt"))
     vals = vals.checkpoint(eager=True)
     stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+        F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     targets = []
     for i, q in enumerate(qs):
         pos = (F.col("_n") - 1) * F.lit(float(q))
@@ -49,18 +54,19 @@ def exact_percentiles(
         for side, rank in (("a", lo_rank), ("b", hi_rank)):
             targets.append(F.struct(F.lit(i).alias("qi"), F.lit(side).alias("side"), rank.alias("rank"),
                                     (pos - lo_rank).alias("frac")))
-    state = stats.select(*keys, "_lo", "_hi", F.explode(F.array(*targets)).alias("_t")).select(
-        *keys, F.col("_t.qi").alias("qi"), F.col("_t.side").alias("side"), F.col("_t.frac").alias("frac"),
+    state = stats.select(*keys, "_n", "_lo", "_hi", F.explode(F.array(*targets)).alias("_t")).select(
+        *keys, "_n", F.col("_t.qi").alias("qi"), F.col("_t.side").alias("side"), F.col("_t.frac").alias("frac"),
         F.col("_lo").alias("L"), F.col("_hi").alias("U"), F.col("_t.rank").alias("r"),
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("answer"),
     ).checkpoint(eager=True)
 
     tkeys = [*keys, "qi", "side"]
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("_salt")
     while True:
-        open_t = state.where(F.col("answer").isNull())
-        if open_t.limit(1).count() == 0:
+        open_t = state.where(F.col("answer").isNull() & (F.col("_n") > 0))
+        if open_t.isEmpty():
             break
-        rows = vals.join(open_t.select(*tkeys, "L", "U", "r"), keys).where(
+        rows = vals.join(open_t.select(*tkeys, "L", "U", "r", every_salt), [*keys, "_salt"]).where(
             (F.col("_v") >= F.col("L")) & (F.col("_v") <= F.col("U")))
         width = F.col("U") - F.col("L")
         slice_ = F.least(F.floor((F.col("_v") - F.col("L")) / width * F.lit(buckets)).cast("long"),
@@ -72,11 +78,10 @@ def exact_percentiles(
         counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
         hit = counts.where((F.col("_before") <= F.col("r")) & (F.col("r") < F.col("_before") + F.col("_c")))
         hit = hit.select(*tkeys, F.col("_bmin").alias("L2"), F.col("_bmax").alias("U2"),
-                         (F.col("r") - F.col("_before")).alias("r2"), F.col("_c").alias("c2"))
+                         (F.col("r") - F.col("_before")).alias("r2"), F.col("_c").alias("c2")).checkpoint(eager=True)
         # slices small enough are ranked directly, inside a window of at most `small` rows
-        few = hit.where((F.col("c2") <= small) & (F.col("L2") != F.col("U2")))
-        ranked = rows.select(*tkeys, "_v").join(few, tkeys).where(
-            (F.col("_v") >= F.col("L2")) & (F.col("_v") <= F.col("U2")))
+        few = hit.where((F.col("c2") <= small) & (F.col("L2") != F.col("U2"))).select("*", every_salt)
+        ranked = vals.join(few, [*keys, "_salt"]).where((F.col("_v") >= F.col("L2")) & (F.col("_v") <= F.col("U2")))
         wr = Window.partitionBy(*tkeys).orderBy("_v")
         exact = ranked.withColumn("_k", F.row_number().over(wr) - 1).where(F.col("_k") == F.col("r2")).select(
             *tkeys, F.col("_v").alias("_exact"))
@@ -84,16 +89,15 @@ def exact_percentiles(
             *tkeys, "L2", "U2", "r2",
             F.coalesce(F.col("_exact"), F.when(F.col("L2") == F.col("U2"), F.col("L2"))).alias("a2"))
         state = state.join(upd, tkeys, "left").select(
-            *keys, "qi", "side", "frac",
+            *keys, "_n", "qi", "side", "frac",
             F.coalesce("L2", "L").alias("L"), F.coalesce("U2", "U").alias("U"), F.coalesce("r2", "r").alias("r"),
             F.coalesce("answer", "a2").alias("answer"),
         ).checkpoint(eager=True)
 
-    a = state.where(F.col("side") == "a").select(*keys, "qi", "frac", F.col("answer").alias("_a"))
-    b = state.where(F.col("side") == "b").select(*keys, "qi", F.col("answer").alias("_b"))
-    pairs = a.join(b, [*keys, "qi"])
+    pairs = state.groupBy(*keys, "_n", "qi").agg(
+        F.max("frac").alias("frac"), F.max(F.when(F.col("side") == "a", F.col("answer"))).alias("_a"),
+        F.max(F.when(F.col("side") == "b", F.col("answer"))).alias("_b"))
     interp = F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(
         (F.lit(1.0) - F.col("frac")) * F.col("_a") + F.col("frac") * F.col("_b"))
-    wide = pairs.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, interp)).alias(f"p_{i}") for i in range(len(qs))])
-    groups = df.select(*keys).distinct()
-    return groups.join(wide, keys, "left")
+    return pairs.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("qi") == i, interp)).alias(f"p_{i}") for i in range(len(qs))], F.max("_n").alias("n"))

@@ -73,6 +73,11 @@ def kinematics(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, strict: bo
     return with_kinematics(filled_samples(raw, layout, strict), layout)
 
 
+def kinematics_of(readings: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """As :func:`kinematics`, from readings whose times are parsed already."""
+    return with_kinematics(midpoint_fill(observed_samples(readings, layout), layout), layout)
+
+
 def staged_base_values(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None) -> DataFrame:
     """Base values exactly as the staged tables produce them.
 
@@ -125,18 +130,21 @@ def kinematics_keep_columns(layout: SensorLayout = DEFAULT_LAYOUT) -> list[str]:
             *accel_columns(layout), *displacement_columns(layout), *totals_columns(layout)]
 
 
-def run_sensor_etl(spark: SparkSession, raw: DataFrame, store: TableStore,
-                   layout: SensorLayout = DEFAULT_LAYOUT) -> dict[str, DataFrame]:
+def run_sensor_etl(spark: SparkSession, raw: DataFrame, store: TableStore, layout: SensorLayout = DEFAULT_LAYOUT,
+                   strict: bool = True, beside: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Run the whole job and publish the four tables together.
 
+    Tables in ``beside`` switch over in the same commit.  ``strict`` is for
+    rows not checked before: bad time text then fails the job.
+
     The kinematics frame is checkpointed to the shared folder first: that
     parses every time text (a bad one fails the job before anything is
     published), cuts the lineage, and lets the four outputs reuse one
     computed frame.  The tables then switch over in one commit.
     """
     etl_ts = now_utc()
-    kin = kinematics(raw, layout).select(*kinematics_keep_columns(layout)).checkpoint(eager=True)
-    outputs = pipeline_outputs(raw, layout, etl_ts, shared=kin)
+    kin = kinematics(raw, layout, strict).select(*kinematics_keep_columns(layout)).checkpoint(eager=True)
+    outputs = pipeline_outputs(raw, layout, etl_ts, shared=kin) | (beside or {})
     store.publish(TRNS_LAYER, outputs)
     return {name: store.read(TRNS_LAYER, name) for name in outputs}
 

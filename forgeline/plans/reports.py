@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forgeline.config import DEFAULT_LAYOUT
 from forgeline.functions.ids import id_digits
 from forgeline.functions.text import trim_white_space
-from forgeline.operators import approx, blocks, fill_variants, models, motion, paths, quality
+from forgeline.operators import approx, fill_variants, forming, models, motion, paths, quality, quantiles
 from forgeline.operators.clean import clean_readings, known_channel, with_channel
 from forgeline.operators.fill import sample_hash
 from forgeline.operators.stats import runtime_stats
@@ -39,6 +39,11 @@ def _clean(spark, data_dir) -> DataFrame:
     return clean_readings(_raw(spark, data_dir), P.now_utc())
 
 
+def _plausible(spark, data_dir) -> DataFrame:
+    """Readings within the limits of their channel, with parsed times."""
+    return quality.plausible_readings(P.parsed_readings(_raw(spark, data_dir)), tables.read_channel_limits(spark, data_dir))
+
+
 def _stats(spark, data_dir) -> DataFrame:
     return runtime_stats(_kin(spark, data_dir), L, P.now_utc())
 
@@ -176,6 +181,16 @@ def velocity_percentiles_job(spark, data_dir):
     return motion.velocity_percentiles(_kin(spark, data_dir), L)
 
 
+def exact_percentiles_large_runs_job(spark, data_dir):
+    """Exact percentiles of every channel and of both arms' speed, however large the run."""
+    values = models.channel_values(_clean(spark, data_dir), L).select("run_uuid", F.col("channel").alias("quantity"), "value")
+    values = values.unionByName(motion.arm_speeds(_kin(spark, data_dir), L))
+    qs = [0.25, 0.5, 0.75, 0.95, 0.99]
+    found = quantiles.exact_percentiles(values, ["run_uuid", "quantity"], "value", qs)
+    return found.where("n > 0").select(
+        "run_uuid", "quantity", "n", *[F.col(f"p_{i}").alias(f"p{round(q * 100)}") for i, q in enumerate(qs)])
+
+
 def peak_force_top_k_job(spark, data_dir):
     """Per run the ten samples with the highest arm-1 total force."""
     return motion.peak_force_top_k(_kin(spark, data_dir), 10, "1")
@@ -203,12 +218,12 @@ def force_linear_model_job(spark, data_dir):
 
 def kmeans_motion_states_job(spark, data_dir):
     """Motion state of every usable arm-1 sample from k-means clustering."""
-    return models.kmeans_motion_states(_kin(spark, data_dir))
+    return models.kmeans_motion_states(P.kinematics_of(_plausible(spark, data_dir)))
 
 
 def force_anomaly_scores_job(spark, data_dir):
-    """Mahalanobis force anomaly score of every sample."""
-    return models.force_anomaly_scores(_kin(spark, data_dir), L)
+    """Mahalanobis force anomaly score of every sample of plausible readings."""
+    return models.force_anomaly_scores(P.kinematics_of(_plausible(spark, data_dir)), L)
 
 
 # ------------------------------------------------------------ per run
@@ -281,12 +296,13 @@ def duplicate_report_job(spark, data_dir):
 
 def sampling_interval_stats_job(spark, data_dir):
     """Per run, arm and sensor sampling regularity."""
-    return quality.sampling_interval_stats(quality.stream_intervals(_clean(spark, data_dir), L), L)
+    return quality.sampling_interval_stats(
+        quality.stream_intervals(P.parsed_readings(_raw(spark, data_dir)), L), L)
 
 
 def sensor_dropouts_job(spark, data_dir):
     """Every silence longer than 100 ms of one sensor of one arm."""
-    return quality.sensor_dropouts(quality.stream_intervals(_clean(spark, data_dir), L))
+    return quality.sensor_dropouts(quality.stream_intervals(P.parsed_readings(_raw(spark, data_dir)), L))
 
 
 def run_id_catalog_job(spark, data_dir):
@@ -306,8 +322,8 @@ def validate_raw_schema_job(spark, data_dir):
 
 def workspace_envelope_job(spark, data_dir):
     """Per run and arm bounding box of observed positions."""
-    clean = with_channel(_clean(spark, data_dir))
-    pos = clean.where(F.col("field").isin(*L.position_fields) & F.col("robot_id").isin(*L.robots))
+    readings = P.parsed_readings(_raw(spark, data_dir))
+    pos = readings.where(F.col("field").isin(*L.position_fields) & F.col("robot_id").isin(*L.robots))
     good = motion.usable(F.col("value"))
     aggs = []
     for a in L.position_fields:
@@ -328,48 +344,22 @@ def iterative_sigma_clip_job(spark, data_dir):
 
 def asof_force_position_job(spark, data_dir):
     """Each force instant with the arm's latest known position."""
-    return asof_force_position(_clean(spark, data_dir))
+    return forming.asof_force_position(P.parsed_readings(_raw(spark, data_dir)), L)
 
 
-def asof_force_position(clean: DataFrame, layout=L) -> DataFrame:
-    """Per run and arm: force instants paired with the latest position at or before.
-
-    Readings are aggregated to one row per (run, arm, instant); positions
-    are then carried forward per axis by the block-wise scan, keyed by run
-    and arm.
-    """
-    keys = ["run_uuid", "robot_id"]
-    rows = clean.where(F.col("robot_id").isin(*layout.robots) & F.col("value").isNotNull())
-    aggs = [F.min(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in layout.force_fields + layout.position_fields]
-    inst = rows.groupBy(*keys, "time").agg(*aggs)
-    inst = blocks.add_block(inst, layout.block_us)
-    has_force = F.col("fx").isNotNull() | F.col("fy").isNotNull() | F.col("fz").isNotNull()
-    has_pos = F.col("x").isNotNull() | F.col("y").isNotNull() | F.col("z").isNotNull()
-    inst = inst.withColumn("_pt", F.when(has_pos, F.col(blocks.US))).withColumn("_force", has_force)
-    scanned = blocks.prev_next_observation(inst, keys, ["x", "y", "z", "_pt"], want_next=False)
-    out = scanned.where("_force")
-    return out.select(
-        *keys, "time", "fx", "fy", "fz",
-        F.col("x__prev").alias("x"), F.col("y__prev").alias("y"), F.col("z__prev").alias("z"),
-        F.timestamp_micros(F.col("_pt__prev")).alias("position_time"),
-        ((F.col(blocks.US) - F.col("_pt__prev")) / F.lit(1000.0)).alias("lag_ms"),
-    )
-
-
-def quarantine_readings_job(spark, data_dir):
-    """Raw and delivered readings that fail a check, with the first reason."""
-    raw = _raw(spark, data_dir).select(F.lit("readings").alias("source"), F.lit(None).cast("long").alias("batch_id"), "*")
-    dlv = tables.read_deliveries(spark, data_dir).select(
-        F.lit("delivered_readings").alias("source"), "batch_id", "time", "value", "field", "robot_id",
-        "run_uuid", "sensor_type")
-    rows = raw.unionByName(dlv)
-    flagged = quality.with_quarantine_reason(rows, tables.read_channel_limits(spark, data_dir), L)
-    return flagged.where(F.col("reason").isNotNull()).select(*quality.QUARANTINE_COLUMNS)
+def forming_force_map_job(spark, data_dir):
+    """Force and depth over the sheet in 10 mm squares, per run and arm."""
+    return forming.forming_force_map(_plausible(spark, data_dir), L)
 
 
 def layer_segmentation_job(spark, data_dir):
     """Forming layers of every run and arm, by depth steps of 1 mm."""
-    return paths.layer_segmentation(_filled(spark, data_dir), L)
+    return forming.layer_segmentation(_plausible(spark, data_dir), L)
+
+
+def layer_process_report_job(spark, data_dir):
+    """Distance travelled and force met in every forming layer."""
+    return forming.layer_process_report(_plausible(spark, data_dir), L)
 
 
 def dtw_run_alignment_job(spark, data_dir):

@@ -1,25 +1,10 @@
-from dataclasses import replace
-
 import pytest
-from pyspark.sql import functions as F
 
-from forgeline.config import DEFAULT_LAYOUT
 from forgeline.operators import paths
 from forgeline.plans import pipeline
 from helpers import raw_df, reading
 
 
-@pytest.mark.parametrize("block_us", [10_000_000, 25_000])
-def test_layers_follow_the_deepest_point_so_far(spark, block_us):
-    layout = replace(DEFAULT_LAYOUT, block_us=block_us)
-    depths = [0.0, -0.2, -0.9, -1.1, -0.5, -1.5, -2.2, -2.0, -3.05]
-    rows = [reading(10 * i, "z", 1, z) for i, z in enumerate(depths)]
-    layers = paths.layer_segmentation(pipeline.filled_samples(raw_df(spark, rows), layout), layout)
-    got = sorted((r.layer, r.samples, r.depth_mm) for r in layers.collect())
-    assert got == [(0, 3, pytest.approx(0.9)), (1, 3, pytest.approx(1.5)), (2, 2, pytest.approx(2.2)),
-                   (3, 1, pytest.approx(3.05))]
-
-
 def test_identical_runs_align_with_zero_distance(spark):
     rows = []
     for run, offset in ((1.0, 0), (2.0, 10_000), (3.0, 20_000)):
