@@ -2,92 +2,106 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeline.config import DEFAULT_LAYOUT, SensorLayout
 from forgeline.operators import blocks
 
+AXES = ["x", "y", "z"]
+PAIR = ["design_id", "run_a", "run_b"]
+STRETCHES_PER_PART = 8      # points are matched less well where parts meet, so parts are longer than stretches
 
-def path_points(filled: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, robot: str = "1",
-                points: int = 128) -> DataFrame:
-    """Each run's tool path of one arm at ``points`` evenly spaced instants.
 
-    Point ``k`` is the latest sample at or before ``start + k / (points - 1)``
-    of the run's span (a forward scan over samples and target instants), so
-    every run yields exactly ``points`` rows whatever its length.
+def path_points(readings: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, robot: str = "1") -> DataFrame:
+    """Every instant at which x, y and z of one arm were read, with its ``stretch``.
+
+    A run of ``n`` points is cut into about ``4 * sqrt(n)`` stretches of equal
+    time, numbered from 0.  The run's bounds reach its rows through a summary
+    per time block, so a long run is split across tasks.
     """
-    axes = layout.arm_channels(robot, layout.position_fields)
-    samples = filled.select("run_uuid", blocks.US, blocks.BLK, *axes)
-    bounds = samples.groupBy("run_uuid").agg(F.min(blocks.US).alias("_s"), F.max(blocks.US).alias("_e"))
-    grid = bounds.select("run_uuid", "_s", "_e", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
-    at = (F.col("_s") + F.floor((F.col("_e") - F.col("_s")) * F.col("k") / F.lit(points - 1))).cast("long")
-    grid = grid.select("run_uuid", "k", at.alias(blocks.US)).withColumn(
-        blocks.BLK, F.floor(F.col(blocks.US) / F.lit(layout.block_us)).cast("long"))
-    snap = F.struct(*[F.col(c) for c in axes])
-    both = samples.select("run_uuid", blocks.BLK, blocks.US, F.lit(None).cast("int").alias("k"),
-                          F.lit(0).alias("_g"), snap.alias("_p"))
-    grid = grid.select("run_uuid", blocks.BLK, blocks.US, "k", F.lit(1).alias("_g"),
-                       F.lit(None).cast(both.schema["_p"].dataType).alias("_p"))
-    scanned = blocks.prev_next_observation(both.unionByName(grid), ["run_uuid"], ["_p"],
-                                           order=(blocks.US, "_g"), want_next=False)
-    return scanned.where(F.col("_g") == 1).select(
-        "run_uuid", "k", *[F.col("_p__prev").getField(c).alias(a) for c, a in zip(axes, "xyz")])
-
-
-def dtw_run_alignment(filled: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, robot: str = "1",
-                      points: int = 128, band: int = 16) -> DataFrame:
-    """Dynamic time warping between each run and the run recorded before it.
-
-    Runs of the cell form the same part one after another, so every run is
-    paired with its predecessor by start time.  Both tool paths are reduced
-    to ``points`` evenly spaced positions, and a banded DTW (at most
-    ``band`` steps off the diagonal) aligns them inside one bounded group
-    per pair.  Output per pair: the total and mean aligned distance in mm
-    and the warping path length.
+    run = ["design_id", "run_uuid"]
+    values = [F.min(F.when(F.col("field") == a, F.col("value"))).alias(a) for a in AXES]
+    points = readings.where(F.col("robot_id") == robot).groupBy(*run, "time").agg(*values).dropna(subset=AXES)
+    points = blocks.add_block(points, layout.block_us)
+    whole = Window.partitionBy(*run)
+    bounds = points.groupBy(*run, blocks.BLK).agg(
+        F.min(blocks.US).alias("s"), F.max(blocks.US).alias("e"), F.count(F.lit(1)).alias("n"))
+    bounds = bounds.select(*run, blocks.BLK, F.min("s").over(whole).alias("_start"),
+                           (F.max("e").over(whole) - F.min("s").over(whole) + 1).alias("_span"),
+                           F.ceil(4 * F.sqrt(F.sum("n").over(whole))).alias("_stretches"))
+    stretch = F.floor((F.col(blocks.US) - F.col("_start")) / F.col("_span") * F.col("_stretches")).cast("int")
+    return points.join(bounds, [*run, blocks.BLK]).select(*run, "time", *AXES, stretch.alias("stretch"))
+
+
+def warping_path(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of row numbers that align ``a`` with ``b`` at the least total distance.
+
+    The path runs from both first to both last rows and leaves none out.
+    """
+    cost = np.full((len(a) + 1, len(b) + 1), np.inf)
+    cost[0, 0] = 0.0
+    for i, point in enumerate(a, 1):
+        distance = np.sqrt(((b - point) ** 2).sum(axis=1))
+        so_far = np.cumsum(distance)
+        from_above = distance + np.minimum(cost[i - 1, :-1], cost[i - 1, 1:])
+        # the cheapest of coming from above here or earlier in this row
+        cost[i, 1:] = so_far + np.minimum.accumulate(from_above - so_far)
+    i, j = len(a), len(b)
+    path = []
+    while i > 0 and j > 0:
+        path.append((i - 1, j - 1))
+        back = [(i - 1, j - 1), (i - 1, j), (i, j - 1)]
+        i, j = back[int(np.argmin([cost[step] for step in back]))]
+    return path[::-1]
+
+
+def _match_stretches(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Number the parts that two runs have in common, from their stretches' mean positions."""
+    a, b = (pdf[pdf.side == side].sort_values("stretch") for side in "ab")
+    steps, parts, last = -1, {}, (-1, -1)
+    for i, j in warping_path(a[AXES].to_numpy(), b[AXES].to_numpy()):
+        steps += i != last[0] and j != last[1]      # parts may only be cut where both runs move on
+        parts[("a", i)] = parts[("b", j)] = steps // STRETCHES_PER_PART
+        last = (i, j)
+    both = pd.concat([a, b])
+    order = [("a", i) for i in range(len(a))] + [("b", j) for j in range(len(b))]
+    return both.assign(part=[parts[key] for key in order])[[*PAIR, "side", "run_uuid", "stretch", "part"]]
+
+
+def _match_points(pdf: pd.DataFrame) -> pd.DataFrame:
+    a, b = (pdf[pdf.side == side].sort_values("time") for side in "ab")
+    pa, pb = a[AXES].to_numpy(), b[AXES].to_numpy()
+    i, j = np.array(warping_path(pa, pb)).T
+    return pd.DataFrame({
+        **{c: pdf[c].iloc[0] for c in PAIR}, "time_a": a.time.to_numpy()[i], "time_b": b.time.to_numpy()[j],
+        "distance_mm": np.sqrt(((pa[i] - pb[j]) ** 2).sum(axis=1))})
+
+
+def dtw_run_alignment(readings: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, robot: str = "1") -> DataFrame:
+    """Point-by-point alignment of the runs that formed the same part design.
+
+    Every run is compared with the first run of its design by dynamic time
+    warping, which evens out different paces and pauses.  One row per matched
+    pair of points with their times and distance; each point of both runs
+    has at least one partner.
+
+    The mean positions of the runs' stretches are aligned first.  That cuts
+    both runs into parts which belong together, and all points are then
+    aligned part by part, in separate tasks.  ``readings`` have parsed times
+    and a ``design_id``; pass plausible ones, as a spike has no partner.
     """
-    pts = path_points(filled, layout, robot, points).where(
-        F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull())
-    starts = filled.groupBy("run_uuid").agg(F.min(blocks.US).alias("_s"))
-    # one row per run: the predecessor search orders the run list, not the samples
-    order = Window.orderBy("_s", "run_uuid")
-    pairs = starts.select("run_uuid", F.lag("run_uuid").over(order).alias("run_a")).where(F.col("run_a").isNotNull())
-    left = pts.join(pairs.select(F.col("run_a").alias("run_uuid"), F.col("run_uuid").alias("run_b")), "run_uuid") \
-        .select(F.col("run_uuid").alias("run_a"), "run_b", F.lit("a").alias("side"), "k", "x", "y", "z")
-    right = pts.join(pairs.select("run_a", F.col("run_uuid").alias("run_b")), pts["run_uuid"] == F.col("run_b")) \
-        .select("run_a", "run_b", F.lit("b").alias("side"), "k", "x", "y", "z")
-    both = left.unionByName(right)
-
-    def align(pdf):
-        import numpy as np
-        import pandas as pd
-        a = pdf[pdf.side == "a"].sort_values("k")[["x", "y", "z"]].to_numpy()
-        b = pdf[pdf.side == "b"].sort_values("k")[["x", "y", "z"]].to_numpy()
-        run_a, run_b = pdf.run_a.iloc[0], pdf.run_b.iloc[0]
-        if len(a) == 0 or len(b) == 0:
-            return pd.DataFrame([[run_a, run_b, len(a), len(b), None, None, None]],
-                                columns=["run_a", "run_b", "points_a", "points_b", "dtw_distance_mm",
-                                         "mean_aligned_mm", "path_length"])
-        n, m = len(a), len(b)
-        w = max(band, abs(n - m))
-        cost = np.full((n + 1, m + 1), np.inf)
-        steps = np.zeros((n + 1, m + 1), dtype=np.int64)
-        cost[0, 0] = 0.0
-        for i in range(1, n + 1):
-            lo, hi = max(1, i - w), min(m, i + w)
-            for j in range(lo, hi + 1):
-                d = float(np.sqrt(((a[i - 1] - b[j - 1]) ** 2).sum()))
-                choices = (cost[i - 1, j - 1], cost[i - 1, j], cost[i, j - 1])
-                k = int(np.argmin(choices))
-                prev = [(i - 1, j - 1), (i - 1, j), (i, j - 1)][k]
-                cost[i, j] = d + choices[k]
-                steps[i, j] = steps[prev] + 1
-        total = cost[n, m]
-        length = int(steps[n, m])
-        return pd.DataFrame([[run_a, run_b, n, m, total, total / length if length else None, length]],
-                            columns=["run_a", "run_b", "points_a", "points_b", "dtw_distance_mm",
-                                     "mean_aligned_mm", "path_length"])
-
-    schema = ("run_a string, run_b string, points_a long, points_b long, dtw_distance_mm double, "
-              "mean_aligned_mm double, path_length long")
-    return both.groupBy("run_a", "run_b").applyInPandas(align, schema)
+    points = path_points(readings, layout, robot).checkpoint(eager=True)
+    means = points.groupBy("design_id", "run_uuid", "stretch").agg(*[F.avg(a).alias(a) for a in AXES], F.min("time").alias("_t"))
+    runs = means.groupBy("design_id", "run_uuid").agg(F.min("_t").alias("_t"))
+    first = F.first("run_uuid").over(Window.partitionBy("design_id").orderBy("_t", "run_uuid"))
+    pairs = runs.select("design_id", first.alias("run_a"), F.col("run_uuid").alias("run_b")).where("run_a != run_b")
+    sides = F.inline(F.array(F.struct(F.lit("a").alias("side"), F.col("run_a").alias("run_uuid")),
+                             F.struct(F.lit("b").alias("side"), F.col("run_b").alias("run_uuid"))))
+    keys = "design_id long, run_a string, run_b string, "
+    parts = pairs.select(*PAIR, sides).join(means.drop("_t"), ["design_id", "run_uuid"]).groupBy(*PAIR).applyInPandas(
+        _match_stretches, keys + "side string, run_uuid string, stretch int, part int")
+    return points.join(parts, ["design_id", "run_uuid", "stretch"]).groupBy(*PAIR, "part").applyInPandas(
+        _match_points, keys + "time_a timestamp, time_b timestamp, distance_mm double")

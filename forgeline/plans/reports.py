@@ -14,7 +14,7 @@ from forgeline.config import DEFAULT_LAYOUT
 from forgeline.functions.ids import id_digits
 from forgeline.functions.text import trim_white_space
 from forgeline.operators import approx, fill_variants, forming, models, motion, paths, quality, quantiles
-from forgeline.operators.clean import clean_readings, known_channel, with_channel
+from forgeline.operators.clean import clean_columns, clean_readings, known_channel, with_channel
 from forgeline.operators.fill import sample_hash
 from forgeline.operators.stats import runtime_stats
 from forgeline.plans import pipeline as P
@@ -363,5 +363,7 @@ def layer_process_report_job(spark, data_dir):
 
 
 def dtw_run_alignment_job(spark, data_dir):
-    """Arm-1 tool path of each run aligned with the run before it."""
-    return paths.dtw_run_alignment(_filled(spark, data_dir), L)
+    """Arm-1 tool paths of repeated runs, aligned point by point with the first run of their design."""
+    repeats = tables.read_table(spark, data_dir, "repeat_readings")
+    parsed = repeats.select("design_id", *clean_columns(repeats))
+    return paths.dtw_run_alignment(quality.plausible_readings(parsed, tables.read_channel_limits(spark, data_dir)), L)
