@@ -1,9 +1,9 @@
 """Output layers: raw, work and transformed tables with all-or-nothing replace.
 
 A publication writes one or more tables into a fresh version folder
-``<root>/<layer>/<version>/<table>`` and then creates the marker
-``_COMMITTED`` in that folder.  Readers take, for each table, the newest
-committed version that holds it.  A job that fails before its marker is
+``<root>/<layer>/<version>/<table>`` and then creates one marker in
+``<root>/<layer>/_commits``.  Readers take, for each table, the version
+committed last that holds it, whichever was started first.  A job that fails before its marker is
 written therefore leaves every earlier table readable and unchanged, and
 several tables published together switch over together.  Nothing is ever
 deleted; old versions stay until an operator clears them.
@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-COMMIT_MARKER = "_COMMITTED"
+COMMITS = "_commits"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -82,19 +82,23 @@ class TableStore:
         base = f"{self._layer(layer)}/{version}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{base}/{name}")
-        self._fs.touch(f"{base}/{COMMIT_MARKER}")
+        last = max((int(commit.split("-")[0]) for commit in self._commits(layer)), default=0)
+        number = max(int(time.time() * 1000), last + 1)
+        self._fs.touch(f"{self._layer(layer)}/{COMMITS}/{number:015d}-{version}")
         return version
 
+    def _commits(self, layer: str) -> list[str]:
+        return self._fs.children(f"{self._layer(layer)}/{COMMITS}")
+
     def replace(self, layer: str, name: str, df: DataFrame) -> str:
         return self.publish(layer, {name: df})
 
     def current_path(self, layer: str, name: str) -> str | None:
-        """Folder of the newest committed copy of a table, or None."""
-        layer_dir = self._layer(layer)
-        for version in reversed(self._fs.children(layer_dir)):
-            vdir = f"{layer_dir}/{version}"
-            if self._fs.exists(f"{vdir}/{COMMIT_MARKER}") and self._fs.exists(f"{vdir}/{name}"):
-                return f"{vdir}/{name}"
+        """Folder of the copy of a table committed last, or None."""
+        for version in reversed(self.versions(layer)):
+            path = f"{self._layer(layer)}/{version}/{name}"
+            if self._fs.exists(path):
+                return path
         return None
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -104,5 +108,5 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def versions(self, layer: str) -> list[str]:
-        layer_dir = self._layer(layer)
-        return [v for v in self._fs.children(layer_dir) if self._fs.exists(f"{layer_dir}/{v}/{COMMIT_MARKER}")]
+        """Committed versions in the order of their commits."""
+        return [commit.split("-", 1)[1] for commit in self._commits(layer)]

@@ -7,7 +7,7 @@ from forgeline.operators.clean import RAW_COLUMNS, clean_readings
 from forgeline.plans import incremental, pipeline
 from forgeline.plans.exports import as_csv_text, read_csv_text, write_csv
 from forgeline.sources.store import TableStore
-from helpers import raw_df, reading, worked_example_rows
+from helpers import at, raw_df, reading, worked_example_rows
 
 
 def _store(spark):
@@ -26,6 +26,14 @@ def test_publish_switches_tables_together(spark):
     assert store.read("trns", "two").count() == 3
 
 
+def test_the_last_commit_counts_not_the_last_start(spark, monkeypatch):
+    store = _store(spark)
+    store.replace("trns", "one", spark.range(3))
+    monkeypatch.setattr(TableStore, "new_version", staticmethod(lambda: "000000000000001-begun-long-ago"))
+    store.replace("trns", "one", spark.range(5))
+    assert store.read("trns", "one").count() == 5
+
+
 def test_sensor_etl_run_publishes_four_tables_and_reruns_alike(spark):
     store = _store(spark)
     raw = raw_df(spark, worked_example_rows())
@@ -64,13 +72,19 @@ def test_appending_batches_is_idempotent_and_resumable(spark):
         5: (t1, [reading(5, "x", 1, 9.0), reading(5, "x", 1, 9.0), ("NaT", 1.0, "x", 1, 1.0, "encoder")]),
     })
     app = incremental.DeliveryAppender(spark, root)
-    app.initialise(readings)
-    batch5 = delivered.where("batch_id = 5").select(*RAW_COLUMNS)
-    app.apply_batch(batch5, 5)
-    app.apply_batch(batch5, 5)   # a replay after a stop adds nothing
+    app.append_readings(readings)
+    app.append_batches(delivered.where("batch_id = 5"))
     assert app.clean_table().count() == 3
+    # a load that stopped midway leaves rows of a batch that is not marked as applied
+    app.clean_table().where("value = 9").withColumns({
+        "value": F.lit(3.0), "time": F.lit(at(20)), "batch_id": F.lit(7).cast("long"),
+        "raw_record_hash_code": F.lit(clean_readings(delivered.where("value = 3").select(*RAW_COLUMNS)).first().raw_record_hash_code),
+    }).write.mode("append").parquet(f"{root}/clean")
     resumed = incremental.DeliveryAppender(spark, root)
-    resumed.apply_all(delivered)
+    for _ in range(2):
+        resumed.append_readings(readings)
+        resumed.append_batches(delivered)
+    assert resumed.clean_table().count() == 4 and spark.read.parquet(f"{root}/quarantine").count() == 1
     rows = {(r.value, r.batch_id) for r in resumed.clean_table().collect()}
     assert rows == {(1.0, None), (2.0, None), (9.0, 5), (3.0, 7)}
     report = {r.batch_id: r for r in incremental.late_delivery_report(readings, delivered).collect()}
