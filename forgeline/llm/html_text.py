@@ -1,10 +1,10 @@
 """Main text of web pages.
 
-Markup settles most of a page: what stands in an article element is article
-text, menus and footers are not.  What markup leaves open is judged by
-repetition.  The word streams of a host's pages are put in a row and their
-suffixes sorted; blocks made up of runs of words that several pages share are
-the site's own boilerplate and go, and what only one page says stays.
+What a site repeats is its frame; what one page alone says is its text.  The
+word streams of a host's pages are put in a row and their suffixes sorted, which
+shows the runs of words that several pages share.  Blocks made up of such runs
+go, and unique ones stay.  Markup then settles what repetition can't: menus of
+sites with a single page, readers' comments, and articles that were copied.
 """
 
 from __future__ import annotations
@@ -101,61 +101,64 @@ def page_blocks(html: str | None) -> list[tuple[int, str]]:
     return page.finish()
 
 
-def repeated_words(streams: list[list[str]], run: int = 8, pages: int = 2) -> list[np.ndarray]:
-    """For each page's words, which of them lie in a run that several pages share.
+def pages_sharing(streams: list[list[str]], run: int = 8) -> list[np.ndarray]:
+    """For each word of each page, the most pages that share a run of words around it.
 
     Sorts the suffixes of all streams by their first ``run`` words, by doubling
-    the length compared; suffixes that tie there begin the same run.  A run
-    counts if it occurs on at least ``pages`` different pages.
+    the length compared; suffixes that tie there begin the same run.  A word
+    counts for every run of that length that holds it; one that lies in no whole
+    run has 1.
     """
     lengths = [len(s) for s in streams]
-    owner = np.repeat(np.arange(len(streams)), [n + 1 for n in lengths])
-    flat = [w for s in streams for w in (*s, None)]
+    total = sum(lengths) + len(lengths)
+    if not total:
+        return []
     numbers: dict[str, int] = {}
-    ends = iter(range(-1, -len(flat) - 1, -1))      # each stream ends in a word of its own
-    rank = np.array([next(ends) if w is None else numbers.setdefault(w, len(numbers)) for w in flat], np.int64)
+    ends = iter(range(total, 2 * total))      # each stream ends in a word of its own
+    rank = np.fromiter((n for s in streams for n in (*(numbers.setdefault(w, len(numbers)) for w in s), next(ends))), np.int64, total)
     reach = 1
     while reach < run:
         step = min(reach, run - reach)
-        later = np.append(rank[step:], np.full(min(step, len(rank)), -len(flat) - 2))
-        _, first = np.unique(rank, return_inverse=True)
-        _, second = np.unique(later, return_inverse=True)
-        _, rank = np.unique(first.astype(np.int64) * (len(flat) + 1) + second, return_inverse=True)
+        later = np.zeros(total, np.int64)
+        later[:-step] = rank[step:]
+        _, rank = np.unique(rank * (2 * total) + later, return_inverse=True)
         reach += step
-    order = np.lexsort((owner, rank))
-    new_run = np.append(True, rank[order][1:] != rank[order][:-1]) if len(order) else np.zeros(0, bool)
-    new_page = new_run | np.append(True, owner[order][1:] != owner[order][:-1]) if len(order) else new_run
-    on_pages = np.bincount(np.cumsum(new_run) - 1, new_page) if len(order) else np.zeros(0)
-    change = np.zeros(len(flat) + run + 1, np.int64)
-    starts = order[(on_pages >= pages)[np.cumsum(new_run) - 1]] if len(order) else order
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + run, -1)
-    covered = np.cumsum(change)[: len(flat)] > 0
+    owner = np.repeat(np.arange(len(streams)), [n + 1 for n in lengths])
+    order = np.argsort(rank, kind="stable")      # within a run, pages stay in their order
+    new_run = np.append(True, np.diff(rank[order]) != 0)
+    new_page = new_run | np.append(True, np.diff(owner[order]) != 0)
+    run_number = np.cumsum(new_run) - 1
+    begun = np.empty(total, np.int64)
+    begun[order] = np.bincount(run_number, new_page)[run_number]
+    most = begun.copy()
+    for back in range(1, min(run, total)):
+        np.maximum(most[back:], begun[:-back], out=most[back:])
     cuts = np.cumsum([0, *(n + 1 for n in lengths)])
-    return [covered[a : a + n] for a, n in zip(cuts, lengths)]
+    return [most[a : a + n] for a, n in zip(cuts, lengths)]
 
 
-def host_texts(pages: list[str | None], run: int = 8) -> list[str]:
+def host_texts(pages: list[str | None], run: int = 8, usual: int = 8) -> list[str]:
     """Main text of pages of one host.
 
-    A page with an article element gives that element's blocks.  Otherwise the
-    open blocks count, less those of which most words lie in runs shared with
-    other pages; a page that shares all of its blocks is a copy of another and
-    keeps them.
+    A block is the site's boilerplate if most of its words lie in runs that
+    other pages share.  In an article element, where pages may quote or copy
+    each other, the runs must stand on at least half of the host's pages and on
+    ``usual`` ones, and must leave the article at least half of its text.  What
+    repetition leaves goes, too, if its markup names it as a menu, a comment or
+    the like: a host with one page repeats nothing, and comments are unique.  A
+    page that shares everything is a copy of another and keeps its text.
     """
     parsed = [page_blocks(p) for p in pages]
-    outside = [[w for kind, text in blocks if kind != ARTICLE for w in text.split(" ")] for blocks in parsed]
-    settled = [any(kind == ARTICLE for kind, _ in blocks) for blocks in parsed]
-    shared = [None] * len(pages) if all(settled) else repeated_words(outside, run)
+    shared = pages_sharing([[w for _, text in blocks for w in text.split(" ")] for blocks in parsed], run)
+    on_most = max(usual, -(-len(pages) // 2))
     texts = []
-    for blocks, done, covered in zip(parsed, settled, shared):
-        if done:
-            texts.append(" ".join(text for kind, text in blocks if kind == ARTICLE))
-            continue
+    for blocks, sharing in zip(parsed, shared):
         ends = np.cumsum([len(text.split(" ")) for _, text in blocks]).tolist()
-        common = [covered[a:b].mean() > 0.5 for a, b in zip([0, *ends], ends)]
-        own = [text for (kind, text), c in zip(blocks, common) if kind == OPEN and not c]
-        texts.append(" ".join(own or [text for kind, text in blocks if kind == OPEN]))
+        own = [2 * np.count_nonzero(sharing[a:b] >= (on_most if kind == ARTICLE else 2)) <= b - a for (kind, _), a, b in zip(blocks, [0, *ends], ends)]
+        article = sum(len(text) for kind, text in blocks if kind == ARTICLE)
+        copied = 2 * sum(len(text) for (kind, text), o in zip(blocks, own) if kind == ARTICLE and o) < article
+        kept = [text for (kind, text), o in zip(blocks, own) if kind != OTHER and (o or kind == ARTICLE and copied)]
+        texts.append(" ".join(kept or [text for kind, text in blocks if kind == OPEN]))
     return texts
 
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from forgeline.llm.html_text import extract_main_text, host_texts, repeated_words
+from forgeline.llm.html_text import extract_main_text, host_texts, pages_sharing
 from forgeline.llm.license_scan import NOTICES, scan_licenses
 from forgeline.llm.vector_search import integer_vectors, top_k_search
 
@@ -37,18 +37,19 @@ def test_search_of_few_and_large_vectors(spark):
     assert top_k_search(frame.limit(0), frame.limit(0)).count() == 0
 
 
-def test_repeated_words_equal_brute_force():
+def test_shared_runs_equal_brute_force():
     rng = random.Random(2)
     streams = [[rng.choice("ab") for _ in range(rng.randrange(30))] for _ in range(12)] + [[], ["a"]]
     for run in (1, 3, 5, 8):
-        found = repeated_words(streams, run)
+        found = pages_sharing(streams, run)
         where = {}
         for page, words in enumerate(streams):
             for i in range(len(words) - run + 1):
                 where.setdefault(tuple(words[i : i + run]), set()).add(page)
-        for words, covered in zip(streams, found):
-            wanted = [any(len(where[tuple(words[s : s + run])]) > 1 for s in range(max(0, i - run + 1), min(i, len(words) - run) + 1)) for i in range(len(words))]
-            assert covered.tolist() == wanted
+        for words, sharing in zip(streams, found):
+            around = lambda i: range(max(0, i - run + 1), min(i, len(words) - run) + 1)
+            assert sharing.tolist() == [max((len(where[tuple(words[s : s + run])]) for s in around(i)), default=1) for i in range(len(words))]
+    assert pages_sharing([]) == []
 
 
 def test_article_text():
@@ -67,6 +68,17 @@ def test_shared_boilerplate_without_article_element(spark):
     assert found[9].text == "" and found[9].n_chars == 0
 
 
+def test_repeated_notice_within_articles():
+    notice = "Share this story with everyone you know and tell us what you think of it"
+    quote = "a passage that only three of the pages quote word for word in their articles"
+    own = [" ".join(f"thing{i}x{j}" for j in range(40)) for i in range(12)]
+    page = lambda i: f"<article><p>{own[i]}</p>{f'<p>{quote}</p>' if i < 3 else ''}<div>{notice}</div></article><div>Standing{i}</div>"
+    found = host_texts([page(i) for i in range(12)])
+    assert found == [f"{own[i]}{' ' + quote if i < 3 else ''} Standing{i}" for i in range(12)]
+    copies = host_texts([page(5)] * 12)
+    assert copies == [f"{own[5]} {notice}"] * 12      # nothing tells the notice from the copied article
+
+
 def test_license_notices(documents):
     texts = [f"Some words here.\n{notice}\nand more text after it" for notices in NOTICES.values() for notice in notices]
     names = [name for name, notices in NOTICES.items() for _ in notices]
