@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from forgeline.config import DEFAULT_LAYOUT, SensorLayout
 from forgeline.operators.clean import known_channel, with_channel
 from forgeline.operators.motion import usable
+from forgeline.operators.quality import broadcast_if_small
 from forgeline.operators.quantiles import exact_percentiles
+from forgeline.sources.store import stored
 
 
 def channel_values(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -34,42 +36,35 @@ def flag_outliers(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, k: fl
     return out.select("run_uuid", "channel", "raw_record_hash_code", "time", "value", "q1", "q3")
 
 
-def iterative_sigma_clip(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, k: float = 4.0) -> DataFrame:
+def iterative_sigma_clip(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, k: float = 4.0, salts: int = 32) -> DataFrame:
     """Per run and channel, drop values beyond ``k`` standard deviations until
     a round drops nothing.
 
-    Each round is one grouped aggregate (mean, population deviation) and a
-    join back; groups that converged stop changing, and the loop ends when a
-    whole round drops no value anywhere.  Every round that continues drops
-    at least one value, so the loop ends; each round's state is
-    checkpointed to cut the lineage.
+    What a round keeps lies between two values, so only these bounds, the mean
+    and the deviation are carried from round to round, one row per run and
+    channel.  The readings are stored once and never rewritten, and a round
+    reads them only for groups that still lost a value in the last one.  Values
+    carry a salt, so a long run is spread over many tasks.
     """
-    vals = channel_values(clean, layout).select("run_uuid", "channel", "value").withColumn("_keep", F.lit(True))
-    vals = vals.withColumn("_drop_round", F.lit(None).cast("int"))
-    rnd = 0
-    while True:
-        rnd += 1
-        stats = vals.where("_keep").groupBy("run_uuid", "channel").agg(
-            F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s")
-        )
-        marked = vals.join(stats, ["run_uuid", "channel"], "left").withColumn(
-            # the mean of equal values can be off by a rounding step
-            "_out", F.col("_keep") & (F.col("_s") > 0) & (F.abs(F.col("value") - F.col("_m")) > F.col("_s") * k)
-        )
-        vals = marked.select(
-            "run_uuid", "channel", "value",
-            (F.col("_keep") & ~F.col("_out")).alias("_keep"),
-            F.when(F.col("_out"), F.lit(rnd)).otherwise(F.col("_drop_round")).alias("_drop_round"),
-        ).checkpoint(eager=True)
-        if vals.where(F.col("_drop_round") == rnd).limit(1).count() == 0:
-            break
-    return vals.groupBy("run_uuid", "channel").agg(
-        F.count(F.when(F.col("_keep"), 1)).alias("kept"),
-        F.count(F.when(~F.col("_keep"), 1)).alias("removed"),
-        F.avg(F.when(F.col("_keep"), F.col("value"))).alias("mean"),
-        F.stddev_pop(F.when(F.col("_keep"), F.col("value"))).alias("stddev"),
-        F.coalesce(F.max("_drop_round"), F.lit(0)).cast("int").alias("rounds"),
-    )
+    keys = ["run_uuid", "channel"]
+    vals = stored(channel_values(clean, layout).select(*keys, "value", (F.monotonically_increasing_id() % salts).alias("_salt")))
+    summary = [F.count("value").alias("kept"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("stddev"),
+               F.min("value").alias("_low"), F.max("value").alias("_high")]
+    first = vals.groupBy(*keys).agg(*summary)
+    state = first.select("*", F.col("kept").alias("_all"), F.lit(0).alias("rounds"), F.lit(True).alias("_open")).checkpoint(eager=True)
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("_salt")
+    # the mean of equal values can be off by a rounding step
+    far = (F.col("_s") > 0) & (F.abs(F.col("value") - F.col("_m")) > F.col("_s") * k)
+    while not (unsettled := state.where("_open")).isEmpty():
+        bounds = unsettled.select(*keys, F.col("_low").alias("_from"), F.col("_high").alias("_to"), F.col("mean").alias("_m"), F.col("stddev").alias("_s"), every_salt)
+        left = vals.join(broadcast_if_small(bounds, 200_000), [*keys, "_salt"]).where(F.col("value").between(F.col("_from"), F.col("_to")) & ~far)
+        now = left.groupBy(*keys).agg(*summary)
+        before = unsettled.select(*keys, F.col("kept").alias("_before"), "_all", "rounds")
+        dropped = F.col("kept") < F.col("_before")
+        after = before.join(now, keys, "left").withColumn("kept", F.coalesce("kept", F.lit(0))).select(
+            *now.columns, "_all", (F.col("rounds") + dropped.cast("int")).alias("rounds"), dropped.alias("_open"))
+        state = state.where("not _open").union(after).checkpoint(eager=True)
+    return state.select(*keys, "kept", (F.col("_all") - F.col("kept")).alias("removed"), "mean", "stddev", "rounds")
 
 
 def force_linear_model(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:

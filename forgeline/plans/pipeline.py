@@ -37,7 +37,7 @@ from forgeline.operators.kinematics import (
     with_kinematics,
 )
 from forgeline.operators.stats import feature_summary, runtime_stats
-from forgeline.sources.store import TableStore
+from forgeline.sources.store import TableStore, stored
 from forgeline.sources.tables import read_readings
 
 RAW_LAYER = "raw"
@@ -78,12 +78,11 @@ def kinematics_of(readings: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) ->
     return with_kinematics(midpoint_fill(observed_samples(readings, layout), layout), layout)
 
 
-def staged_base_values(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None) -> DataFrame:
-    """Base values exactly as the staged tables produce them.
+def staged_instants(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None) -> DataFrame:
+    """Distinct ``(run, time, twelve channels)`` of the staged tables, gaps still open.
 
-    Clean, pivot and match as published; then one row per distinct
-    ``(run, time, twelve channels)``, gaps filled as in the fused plan.  Every grouping includes the time block, so after the first
-    repartition no other large shuffle is needed.
+    Clean, pivot and match as published.  Every grouping includes the time
+    block, so after the first repartition no other large shuffle is needed.
     """
     etl_ts = etl_ts or now_utc()
     clean = clean_readings(raw, etl_ts)
@@ -91,9 +90,15 @@ def staged_base_values(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, et
     wide = blocks.cluster_by_block(blocks.add_block(wide, layout.block_us), ["run_uuid"])
     matched = match_timestamps(wide, layout, etl_ts, instant_keys=("run_uuid", blocks.BLK, "time"),
                                carry=(blocks.US, blocks.BLK))
-    collapsed = matched.drop("raw_record_hash_code", "etl_update_ts").dropDuplicates(
+    return matched.drop("raw_record_hash_code", "etl_update_ts").dropDuplicates(
         ["run_uuid", blocks.BLK, "time", *layout.channels]
     )
+
+
+def staged_base_values(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None) -> DataFrame:
+    """Base values exactly as the staged tables produce them, gaps filled as in the fused plan."""
+    etl_ts = etl_ts or now_utc()
+    collapsed = staged_instants(raw, layout, etl_ts)
     # A gap is null on every row of its instant, so its fill comes from other
     # instants.  Filling the per-instant minima once and sharing the result
     # with every row of the instant makes the choice at a conflicting
@@ -137,13 +142,13 @@ def run_sensor_etl(spark: SparkSession, raw: DataFrame, store: TableStore, layou
     Tables in ``beside`` switch over in the same commit.  ``strict`` is for
     rows not checked before: bad time text then fails the job.
 
-    The kinematics frame is checkpointed to the shared folder first: that
+    The kinematics frame is stored in the shared folder first: that
     parses every time text (a bad one fails the job before anything is
     published), cuts the lineage, and lets the four outputs reuse one
     computed frame.  The tables then switch over in one commit.
     """
     etl_ts = now_utc()
-    kin = kinematics(raw, layout, strict).select(*kinematics_keep_columns(layout)).checkpoint(eager=True)
+    kin = stored(kinematics(raw, layout, strict).select(*kinematics_keep_columns(layout)))
     outputs = pipeline_outputs(raw, layout, etl_ts, shared=kin) | (beside or {})
     store.publish(TRNS_LAYER, outputs)
     return {name: store.read(TRNS_LAYER, name) for name in outputs}

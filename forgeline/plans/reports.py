@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from forgeline.config import DEFAULT_LAYOUT
 from forgeline.functions.ids import id_digits
 from forgeline.functions.text import trim_white_space
-from forgeline.operators import approx, fill_variants, forming, models, motion, paths, quality, quantiles
+from forgeline.operators import approx, blocks, fill_variants, forming, models, motion, paths, quality, quantiles
 from forgeline.operators.clean import clean_columns, clean_readings, known_channel, with_channel
 from forgeline.operators.fill import sample_hash
 from forgeline.operators.stats import runtime_stats
 from forgeline.plans import pipeline as P
 from forgeline.sources import tables
+from forgeline.sources.store import stored
 
 L = DEFAULT_LAYOUT
 
@@ -118,15 +119,19 @@ def nearest_sample_fill_job(spark, data_dir):
 
 
 def staged_vs_fused_diff_job(spark, data_dir):
-    """Instants where the staged base values hold more than one row."""
-    staged = P.staged_base_values(_raw(spark, data_dir))
-    g = staged.groupBy("run_uuid", "time").agg(
+    """Instants where the staged base values hold more than one row.
+
+    A gap is filled alike on all rows of its instant, so it neither adds a row
+    nor makes a channel differ, and the rows are compared before the fill.
+    """
+    staged = P.staged_instants(_raw(spark, data_dir))
+    g = staged.groupBy("run_uuid", blocks.BLK, "time").agg(
         F.count(F.lit(1)).alias("staged_rows"),
-        *[F.countDistinct(F.col(c)).alias(f"_d_{c}") for c in L.channels],
+        *[(F.min(c) < F.max(c)).alias(f"_differs_{c}") for c in L.channels],
     )
     differing = None
     for c in L.channels:
-        term = F.when(F.col(f"_d_{c}") >= 2, 1).otherwise(0)
+        term = F.when(F.col(f"_differs_{c}"), 1).otherwise(0)
         differing = term if differing is None else differing + term
     return g.where(F.col("staged_rows") > 1).select("run_uuid", "time", "staged_rows",
                                                      differing.cast("int").alias("channels_differing"))
@@ -297,7 +302,7 @@ def duplicate_report_job(spark, data_dir):
 def sampling_interval_stats_job(spark, data_dir):
     """Per run, arm and sensor sampling regularity."""
     return quality.sampling_interval_stats(
-        quality.stream_intervals(P.parsed_readings(_raw(spark, data_dir)), L), L)
+        stored(quality.stream_intervals(P.parsed_readings(_raw(spark, data_dir)), L)), L)
 
 
 def sensor_dropouts_job(spark, data_dir):

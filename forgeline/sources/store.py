@@ -37,6 +37,17 @@ def store_root(spark: SparkSession) -> str:
     return shared_dir(spark) + "/forgeline-store"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it as a Parquet table in the shared folder.
+
+    Several outputs can then be made from it without repeating its work.  Each
+    reads only the columns it needs, and a lost executor costs no recomputation.
+    """
+    path = f"{store_root(df.sparkSession)}/shared-frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class _FS:
     """Thin access to the Hadoop file system of a path (any scheme)."""
 
