@@ -20,9 +20,12 @@ from forgeline.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no language: null ones and those without a letter."""
+    """Drop documents whose text has no language: null ones and those without a letter.
+
+    Without any labelled document no language is known, and texts with letters stay.
+    """
     known = language_id.predict_language(docs, language_id.fit_language_model(docs))
-    return known.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    return known.where(~F.col("lang_pred").eqNullSafe(language_id.UNDETERMINED)).select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

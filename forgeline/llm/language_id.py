@@ -233,7 +233,8 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the pooled probability of the predicted language and
     ``position_share`` the share of letter positions labelled with it.  A text
-    that is null or has no letter gets ``und`` with score 0.  Columns of these
+    that is null or has no letter gets ``und`` with score 0; any other text gets
+    null with score 0 from a model that knows no language.  Columns of these
     names in the input are replaced; repeated rows are scored alike.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -248,7 +249,9 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "position_share": 0.0}, index=range(len(series)))
             places = np.flatnonzero(lettered)
             texts = [t.encode("utf-8", "replace") for t, ok in zip(series, lettered) if ok]
-            if net.languages:
+            if not net.languages:
+                out.loc[places, "lang_pred"] = None
+            else:
                 for part in text_slices(texts, 8_000_000):
                     probs, share = pooled_probabilities(net, texts[part])
                     best, rows = probs.argmax(axis=1), np.arange(len(probs))

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from forgeline.llm import language_id, quality, toxicity
 from forgeline.llm.frames import labelled_sample
 
@@ -55,6 +56,13 @@ def test_language_of_odd_texts(documents, language_model):
     assert language_id.predict_language(frame.limit(0), language_model).count() == 0
 
 
+def test_unlabelled_documents_keep_their_texts(spark, documents):
+    frame = documents(["plain words", None, "123 !?", "schöne Wörter"])
+    rows = language_id.predict_language(frame, language_id.fit_language_model(frame)).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score) for r in rows] == [(None, 0), ("und", 0), ("und", 0), (None, 0)]
+    assert {r.doc_id for r in keep_known_languages(spark, frame, "").collect()} == {0, 3}
+
+
 def test_quality_of_new_texts(documents):
     good, bad = sentences("en", 80), [" ".join(f"{w}%%%" for w in t.split()) for t in sentences("en", 80, seed=2)]
     model = quality.train_quality_network([t.encode() for t in good + bad], np.repeat([1, 0], 80), rounds=150)
