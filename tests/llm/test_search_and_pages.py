@@ -68,6 +68,20 @@ def test_shared_boilerplate_without_article_element(spark):
     assert found[9].text == "" and found[9].n_chars == 0
 
 
+def test_texts_do_not_depend_on_the_size_of_parts(spark):
+    rng = random.Random(4)
+    notice = "The town library is closed on Monday for repairs to its old roof"
+    page = lambda i: f"<div>{' '.join(f'thing{i}x{j}' for j in range(20))}</div>" + (f"<div>{notice}</div>" if i in rare else "")
+    rare = rng.sample(range(120), 3)
+    ad = "<p>Read all our stories every day for less than the price of a coffee</p>"
+    rows = [(i, f"https://large.example/{i}", page(i)) for i in range(120)]
+    rows += [(200 + i, f"https://news.example/{i}", f"<article><p>{' '.join(f'word{i}x{j}' for j in range(30))}</p>{ad if i % 5 < 3 else ''}</article>") for i in range(60)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = [{r.page_id: r.text for r in extract_main_text(frame, pages_at_once=n).collect()} for n in (1000, 10)]
+    assert texts[0] == texts[1] and len(texts[0]) == 180
+    assert not any("library" in t or "coffee" in t for t in texts[1].values())
+
+
 def test_repeated_notice_within_articles():
     notice = "Share this story with everyone you know and tell us what you think of it"
     quote = "a passage that only three of the pages quote word for word in their articles"
