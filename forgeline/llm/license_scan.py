@@ -3,7 +3,8 @@
 A block of text is compressed twice: alone, and with a licence's wording as the
 compressor's dictionary.  The more bytes the dictionary saves, the more the
 block says what the licence says.  The licence that saves most is then compared
-word by word, which settles whether the block is that notice.
+word by word, which settles whether the block is that notice: names, versions and
+clauses must agree, while words such as "the terms of" may come or go.
 """
 
 from __future__ import annotations
@@ -42,11 +43,29 @@ NOTICES = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     "CC0-1.0": ("Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 }
+_GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+    "either version {} of the License, or (at your option) any later version."
+)
+for _name, _title, _version in (
+    ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3"),
+):
+    _short = NOTICES.get(_name, (f"This work is licensed under the GNU {_title}, version {_version}.",))
+    NOTICES[_name] = (*_short, "This program " + _GNU_HEADER.format(_title, _version))
+#: Words that may be missing from a notice or inserted into it.
+HARMLESS = frozenset("a an the this these that it its is are and or of under terms conditions version v file files program project library software code work package source either".split())
+_SAME = dict.fromkeys("released distributed available provided published".split(), "licensed") | {"licence": "license"}
+_SPDX = re.compile(r"SPDX-License-Identifier:\s*\(?\s*([A-Za-z0-9.+-]*[A-Za-z0-9+])", re.I)
+_BSD_END = re.compile(r"this\s+software\s+is\s+provided\s+by", re.I)
+_BSD_THIRD = re.compile(r"endorse\s+or\s+promote", re.I)
 #: A notice holds one of these, in any case.
-MARKERS = "licen[cs]e|permission is hereby granted|redistribution and use|released under|copyright"
+MARKERS = "licen[cs]e|permission is hereby granted|redistribution and use|(?:released|distributed|available) under|copyright"
 _WORD = re.compile(r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*")
 #: Characters before and after a marker that are looked at.
-REACH = 200
+REACH = 300
+#: Characters after the first sentence of a BSD licence within which its clauses end.
+CLAUSES = 3000
 
 
 @lru_cache(maxsize=1)
@@ -55,24 +74,40 @@ def _compressors() -> list[tuple[str, str, zstandard.ZstdCompressor]]:
     return [(name, text, zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=kind))) for name, texts in NOTICES.items() for text in texts]
 
 
-def wording_difference(block: str, notice: str) -> tuple[int, int, int]:
-    """Words missing from or inserted into ``notice`` where ``block`` has it,
-    and where in ``block`` it begins and ends."""
-    words, wanted = list(_WORD.finditer(block)), [w.lower() for w in _WORD.findall(notice)]
-    same = [m for m in SequenceMatcher(None, [w.group().lower() for w in words], wanted, False).get_matching_blocks() if m.size]
-    if not same:
-        return len(wanted), 0, 0
-    matched, last = sum(m.size for m in same), same[-1].a + same[-1].size
-    return len(wanted) - matched + last - same[0].a - matched, words[same[0].a].start(), words[last - 1].end()
+def _normal(word: str) -> str:
+    word = re.sub(r"^v\.?(?=\d)|(?<=\d)\.0$", "", word.lower())
+    return _SAME.get(word, word)
 
 
-def identify_notice(block: str, marker_at: int, least_saving: float = 0.02, most_different: float = 0.0) -> tuple[str, float, int, int, int] | None:
+def wording_difference(block: str, notice: str) -> tuple[int, int, int] | None:
+    """Harmless words missing from or inserted into ``notice`` where ``block``
+    has it, and where in ``block`` it begins and ends; None if others differ."""
+    words = list(_WORD.finditer(block))
+    given, wanted = [_normal(w.group()) for w in words], [_normal(w) for w in _WORD.findall(notice)]
+    same = [m for m in SequenceMatcher(None, given, wanted, False).get_matching_blocks() if m.size]
+    if not same:
+        return None
+    # from the longest common part, go on in both directions over harmless words
+    first = last = max(range(len(same)), key=lambda i: same[i].size)
+    while first and HARMLESS.issuperset(given[same[first - 1].a + same[first - 1].size : same[first].a]):
+        first -= 1
+    while last + 1 < len(same) and HARMLESS.issuperset(given[same[last].a + same[last].size : same[last + 1].a]):
+        last += 1
+    kept = same[first : last + 1]
+    found = {i for m in kept for i in range(m.b, m.b + m.size)}
+    missing = [w for i, w in enumerate(wanted) if i not in found]
+    if not HARMLESS.issuperset(missing):
+        return None
+    begin, end = kept[0].a, kept[-1].a + kept[-1].size
+    return len(missing) + end - begin - len(found), words[begin].start(), words[end - 1].end()
+
+
+def identify_notice(block: str, marker_at: int, least_saving: float = 0.02) -> tuple[str, float, int, int, int] | None:
     """Licence whose notice stands around a place of ``block``: name, share of
     bytes saved, differing words, begin and end.
 
     Licences are tried in the order of their savings, down to ``least_saving``;
-    the first whose differing words make up at most ``most_different`` of its
-    wording wins.  None if none does.
+    the first whose wording differs in harmless words only wins.  None if none does.
     """
     raw = block.lower().encode("utf-8", "replace")
     alone = len(zstandard.ZstdCompressor(level=3).compress(raw))
@@ -80,12 +115,28 @@ def identify_notice(block: str, marker_at: int, least_saving: float = 0.02, most
     for saving, name, text in savings:
         if saving < least_saving:
             break
-        different, begin, end = wording_difference(block, text)
-        if begin <= marker_at < end and different <= most_different * len(_WORD.findall(text)):
-            return name, saving, different, begin, end
+        found = wording_difference(block, text)
+        if found and found[1] <= marker_at < found[2]:
+            return name, saving, *found
     return None
 
 
+def _spdx_notice(block: str, marker_at: int) -> tuple[str, float, int, int, int] | None:
+    """The licence that an SPDX tag around a place of ``block`` names, if any."""
+    for tag in _SPDX.finditer(block):
+        if tag.start() <= marker_at < tag.end():
+            plain = re.sub(r"(-only|-or-later|\+)$", "", tag[1], flags=re.I)
+            known = {name.lower(): name for name in (*NOTICES, "BSD-2-Clause")}
+            return known.get(plain.lower(), tag[1]), 1.0, 0, tag.start(), tag.end()
+    return None
+
+
+def _by_clauses(name: str, rest: str) -> str:
+    """Tell the BSD licences apart by the clause before the disclaimer in ``rest``."""
+    end = _BSD_END.search(rest) if name == "BSD-3-Clause" else None
+    return "BSD-2-Clause" if end and not _BSD_THIRD.search(rest, 0, end.start()) else name
+
+
 def scan_licenses(documents: DataFrame, **settings) -> DataFrame:
     """Every licence notice in ``documents``, with its place.
 
@@ -103,9 +154,14 @@ def scan_licenses(documents: DataFrame, **settings) -> DataFrame:
                 done = 0
                 for hit in marker.finditer(text):
                     start = max(done, hit.start() - REACH)
-                    if hit.start() >= done and (found := identify_notice(text[start : hit.end() + REACH], hit.start() - start, **settings)):
+                    if hit.start() < done:
+                        continue
+                    block, at = text[start : hit.end() + REACH], hit.start() - start
+                    if found := _spdx_notice(block, at) or identify_notice(block, at, **settings):
                         name, saving, different, begin, end = found
                         done = start + end
+                        if text[start + begin : done].lower().startswith("redistribution"):
+                            name = _by_clauses(name, text[done : done + CLAUSES])
                         rows.append((doc_id, name, start + begin, done, text[start + begin : done], saving, different))
             yield pd.DataFrame(rows, columns=names)
 

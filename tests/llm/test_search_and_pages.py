@@ -108,3 +108,18 @@ def test_license_notices(documents):
 def test_two_notices_in_one_text(documents):
     rows = scan_licenses(documents(["Released under the MIT License. Licensed under CC BY-NC 4.0."])).collect()
     assert [r.license for r in rows] == ["MIT", "CC-BY-NC-4.0"]
+
+
+def test_reworded_license_notices(documents):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice.{}
+    THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS"."""
+    header = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License
+    as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+    wanted = {
+        "Licensed under the MIT License": "MIT", "Licensed under the terms of the MIT licence.": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", header.format("", 2): "GPL-2.0", header.format("", 3): "GPL-3.0", header.format("Lesser ", 3): "LGPL-3.0",
+        bsd.format(""): "BSD-2-Clause", bsd.format("\n3. Neither the name nor contributors may be used to endorse or promote products."): "BSD-3-Clause",
+    }
+    rows = scan_licenses(documents([f"A story of the sea. {t}\nand more" for t in wanted] + ["The MIT students drive without a license"])).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.license) for r in rows] == list(enumerate(wanted.values()))
