@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgeline.llm import exact_dedup, html_text, language_id, license_scan, mixing, packing, quality, simhash_dedup, toxicity, vector_search
+from forgeline.llm import exact_dedup, html_text, language_id, license_scan, mixing, packing, quality, simhash_dedup, source_audit, toxicity, vector_clusters, vector_dedup, vector_search
 from forgeline.llm.frames import id_fold
 from forgeline.sources.tables import read_table
 
@@ -85,3 +85,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with equal texts, and which of them stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, at a cosine of 0.9."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its cluster, after ten rounds with eight centroids."""
+    return vector_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"), k=8, rounds=10, scale=1024, width=64, seed=3)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ, and by which terms."""
+    return source_audit.audit_sources(read_table(spark, data_dir, "documents"), min_documents=3, top_terms=200)
