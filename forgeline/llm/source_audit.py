@@ -21,6 +21,10 @@ from forgeline.llm.frames import checkpointed
 
 #: ASCII letters become lower case, other ASCII characters end a word, and all bytes of longer characters belong to one.
 _WORD_BYTES = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+#: A task passes its counts on when it holds more terms than this.
+TERMS_HELD = 500_000
+#: Up to so many sources, their totals are sent to every task.
+SOURCES_SENT = 100_000
 
 
 def _collapsed(documents: DataFrame) -> DataFrame:
@@ -33,9 +37,17 @@ def _collapsed(documents: DataFrame) -> DataFrame:
 
 
 def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences and documents of every term by language and source, added up over each batch."""
+    """Occurrences and documents of every term by language and source, added up over many texts."""
+    counts, documents = defaultdict(Counter), defaultdict(Counter)
+
+    def summed() -> Iterator[pd.DataFrame]:
+        for (lang, source), found in counts.items():
+            yield pd.DataFrame({"lang": lang, "source": source, "term": list(found), "count": list(found.values()),
+                                "documents": [documents[lang, source][term] for term in found]})
+        counts.clear()
+        documents.clear()
+
     for batch in batches:
-        counts, documents = defaultdict(Counter), defaultdict(Counter)
         for lang, text, copies in zip(batch["lang"], batch["text"], batch["copies"]):
             words = text.translate(_WORD_BYTES).split()
             different = set(words)
@@ -46,15 +58,15 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 else:
                     counts[lang, source].update({w: n * number for w, n in Counter(words).items()})
                     documents[lang, source].update(dict.fromkeys(different, number))
-        for (lang, source), found in counts.items():
-            yield pd.DataFrame({"lang": lang, "source": source, "term": list(found), "count": list(found.values()),
-                                "documents": [documents[lang, source][term] for term in found]})
+        if sum(map(len, counts.values())) > TERMS_HELD:
+            yield from summed()
+    yield from summed()
 
 
-def _share(count: Column) -> Column:
-    """Smoothed share of a term in billionths, among ``terms`` kept terms with ``words`` occurrences; exact at any size."""
+def _share(count: Column, words: Column) -> Column:
+    """Smoothed share of a term in billionths, where ``terms`` kept terms occur ``words`` times; exact at any size."""
     many = (count + 1).cast("decimal(28,0)") * F.lit(1_000_000_000).cast("decimal(10,0)")
-    return 1 + F.call_function("div", many, F.col("words") + F.col("terms"))
+    return 1 + F.call_function("div", many, words + F.col("terms"))
 
 
 def _difference(p: str, q: str) -> Column:
@@ -81,22 +93,29 @@ def audit_sources(documents: DataFrame, min_documents: int = 3, top_terms: int =
     filled = documents.select(
         F.coalesce("lang", empty).alias("lang"), F.coalesce("source", empty).alias("source"), F.coalesce("text", empty).cast("binary").alias("text"))
     counted = _collapsed(filled).mapInPandas(_term_counts, "lang string, source string, term binary, count long, documents long")
+    # once the terms are together, neither of the two sums moves them again
     kept = checkpointed(
-        counted.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+        counted.repartition("lang", "term")
+        .groupBy("lang", "term", "source").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
         .groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("count").alias("count"), F.collect_list(F.struct("source", "count")).alias("uses"))
         .where(F.col("documents") >= min_documents).select("lang", "term", "count", "uses"))
-    used = kept.select("lang", "term", F.inline("uses"))
 
-    languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("count").alias("words"))
-    sources = filled.select("lang", "source").distinct().join(languages.select("lang", "terms"), "lang", "left").join(
-        used.groupBy("lang", "source").agg(F.sum("count").alias("words")), ["lang", "source"], "left")
-    sources = checkpointed(
-        sources.fillna(0, ["terms", "words"]).withColumn("unused", F.when(F.col("terms") > 0, _share(F.lit(0)))))
-    shares = checkpointed(used.join(sources, ["lang", "source"]).select("lang", "source", "term", _share(F.col("count")).alias("share"), "unused"))
+    used = kept.select("lang", F.inline("uses")).groupBy("lang", "source").agg(F.sum("count").alias("words"))
+    sources = filled.select("lang", "source").distinct().join(
+        kept.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left").join(used, ["lang", "source"], "left")
+    sources = checkpointed(sources.fillna(0, ["terms", "words"]).withColumn("unused", F.when(F.col("terms") > 0, _share(F.lit(0), F.col("words")))))
+    languages = sources.groupBy("lang").agg(
+        F.first("terms").alias("terms"), F.sum("words").alias("words"),
+        F.map_from_entries(F.collect_list(F.struct("source", F.struct("words", "unused")))).alias("of_source"))
+    if sources.count() <= SOURCES_SENT:
+        languages = F.broadcast(languages)
+    shares = kept.join(languages, "lang").select(
+        "lang", "term", _share(F.col("count"), F.col("words")).alias("overall"), F.transform("uses", lambda use: F.struct(
+            use["source"].alias("source"), _share(use["count"], F.col("of_source")[use["source"]]["words"]).alias("share"),
+            F.col("of_source")[use["source"]]["unused"].alias("unused"))).alias("uses"))
 
-    overall = kept.join(languages, "lang").select("lang", "term", _share(F.col("count")).alias("overall"))
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    terms = shares.join(overall, ["lang", "term"]).where("share > overall").select(
+    terms = shares.select("lang", "term", "overall", F.inline("uses")).where("share > overall").select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), _difference("share", "overall").alias("value"))
     terms = terms.withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top_terms)
 
@@ -114,12 +133,15 @@ def _pair_differences(sources: DataFrame, shares: DataFrame) -> DataFrame:
     different = F.col("source") != F.col("item")
     neither = sources.join(other, "lang").where(different).select(
         "lang", "source", "item", F.coalesce(F.col("terms") * _difference("unused", "item_unused"), F.lit(0)).alias("value"))
-    levels = shares.groupBy("lang", "source", "share", "unused").count().join(other, "lang").where(different)
+    levels = shares.select("lang", F.inline("uses")).groupBy("lang", "source", "share", "unused").count().join(other, "lang").where(different)
     forth = levels.select("lang", "source", "item", (
         F.col("count") * (_difference("share", "item_unused") - _difference("unused", "item_unused"))).alias("value"))
     back = levels.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), (
         F.col("count") * (_difference("item_unused", "share") - _difference("item_unused", "unused"))).alias("value"))
-    theirs = shares.select("lang", "term", F.col("source").alias("item"), F.col("share").alias("item_share"), F.col("unused").alias("item_unused"))
-    both = shares.join(theirs, ["lang", "term"]).where(different).select("lang", "source", "item", (
-        _difference("share", "item_share") - _difference("share", "item_unused") - _difference("unused", "item_share") + _difference("unused", "item_unused")).alias("value"))
+    # both directions of a pair come from one row
+    both = shares.where(F.size("uses") > 1).select("lang", "uses", F.inline("uses")).select(
+        "lang", "source", "share", "unused", F.inline("uses").alias("item", "item_share", "item_unused")).where("source < item").groupBy("lang", "source", "item").agg(
+            F.sum(_difference("share", "item_share") - _difference("share", "item_unused") - _difference("unused", "item_share") + _difference("unused", "item_unused")).alias("forth"),
+            F.sum(_difference("item_share", "share") - _difference("item_share", "unused") - _difference("item_unused", "share") + _difference("item_unused", "unused")).alias("back"))
+    both = both.select("lang", F.inline(F.array(F.struct("source", "item", F.col("forth").alias("value")), F.struct(F.col("item"), F.col("source"), F.col("back")))))
     return neither.union(forth).union(back).union(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
