@@ -50,7 +50,12 @@ def with_kinematics(
     """
     pos = layout.position_channels
     rec = F.struct(F.col(blocks.US).alias("us"), *[F.col(c) for c in pos])
-    df = blocks.previous_rows(filled, list(keys), rec, name="_rec")
+    return kinematic_columns(blocks.previous_rows(filled, list(keys), rec, name="_rec"), layout)
+
+
+def kinematic_columns(df: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """As :func:`with_kinematics`, for rows that carry their previous two samples as ``_rec__lag1`` and ``_rec__lag2``."""
+    pos = layout.position_channels
     l1, l2 = F.col("_rec__lag1"), F.col("_rec__lag2")
     dt = _whole_ms(F.col(blocks.US) - l1.getField("us"))
     dt_prev = _whole_ms(l1.getField("us") - l2.getField("us"))

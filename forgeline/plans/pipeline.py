@@ -16,7 +16,9 @@ keep several rows per instant there.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,9 @@ from forgeline.operators.stats import feature_summary, runtime_stats
 from forgeline.sources.store import TableStore, stored
 from forgeline.sources.tables import read_readings
 
+#: A stage that tares the load cells at the start of every run.
+TARE_LOAD_CELLS = Path(__file__).with_name("stages") / "tare_load_cells.sql"
+
 RAW_LAYER = "raw"
 WORK_LAYER = "work"
 TRNS_LAYER = "trns"
@@ -68,9 +73,25 @@ def filled_samples(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, strict
     return midpoint_fill(samples(raw, layout, strict), layout, keep_observed=keep_observed)
 
 
-def kinematics(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, strict: bool = True) -> DataFrame:
-    """Filled samples with every per-sample kinematic column."""
-    return with_kinematics(filled_samples(raw, layout, strict), layout)
+def kinematics(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, strict: bool = True,
+               stages: Sequence[str | Path] = ()) -> DataFrame:
+    """Filled samples with every per-sample kinematic column; ``stages`` are SQL files that change the samples first."""
+    filled = filled_samples(raw, layout, strict)
+    for stage in stages:
+        filled = with_sql_stage(filled, stage, layout)
+    return with_kinematics(filled, layout)
+
+
+def with_sql_stage(filled: DataFrame, stage: str | Path, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Base values as a stage of the user's own changes them.
+
+    The stage is a SQL file with one query.  It reads the base values table as
+    ``{src}`` and must give back its rows, with at least the run, the time and
+    the channels.
+    """
+    base = filled.select(*base_values_columns(layout, now_utc()))
+    changed = filled.sparkSession.sql(Path(stage).read_text(), src=base).select("run_uuid", "time", *layout.channels)
+    return blocks.cluster_by_block(blocks.keyed_rows(blocks.add_block(changed, layout.block_us), ["run_uuid"]), ["run_uuid"])
 
 
 def kinematics_of(readings: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -136,9 +157,14 @@ def kinematics_keep_columns(layout: SensorLayout = DEFAULT_LAYOUT) -> list[str]:
 
 
 def run_sensor_etl(spark: SparkSession, raw: DataFrame, store: TableStore, layout: SensorLayout = DEFAULT_LAYOUT,
-                   strict: bool = True, beside: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+                   strict: bool = True, beside: dict[str, DataFrame] | None = None,
+                   stages: Sequence[str | Path] = ()) -> dict[str, DataFrame]:
     """Run the whole job and publish the four tables together.
 
+    ``stages`` are SQL files run in order between the base values and the
+    features (see :func:`with_sql_stage`).  A stage that fails or leaves out a
+    column fails the job before any table is replaced.
+
     Tables in ``beside`` switch over in the same commit.  ``strict`` is for
     rows not checked before: bad time text then fails the job.
 
@@ -148,7 +174,7 @@ def run_sensor_etl(spark: SparkSession, raw: DataFrame, store: TableStore, layou
     computed frame.  The tables then switch over in one commit.
     """
     etl_ts = now_utc()
-    kin = stored(kinematics(raw, layout, strict).select(*kinematics_keep_columns(layout)))
+    kin = stored(kinematics(raw, layout, strict, stages).select(*kinematics_keep_columns(layout)))
     outputs = pipeline_outputs(raw, layout, etl_ts, shared=kin) | (beside or {})
     store.publish(TRNS_LAYER, outputs)
     return {name: store.read(TRNS_LAYER, name) for name in outputs}
@@ -241,3 +267,9 @@ def sensor_etl_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: publish the four tables together, return the statistics."""
     outputs = run_sensor_etl(spark, read_readings(spark, data_dir), TableStore(spark))
     return outputs["runtime_stats"]
+
+
+def etl_with_sql_stage_job(spark: SparkSession, data_dir: str, stage: str | Path = TARE_LOAD_CELLS) -> DataFrame:
+    """The whole job with one SQL stage of the user's own; returns the summaries."""
+    outputs = run_sensor_etl(spark, read_readings(spark, data_dir), TableStore(spark), stages=[stage])
+    return outputs["calculated_summary"]

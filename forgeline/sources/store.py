@@ -16,10 +16,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
+#: Keys whose rows a partial version replaces.
+REPLACED = "_replaced"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,7 +51,7 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class _FS:
+class FileSystem:
     """Thin access to the Hadoop file system of a path (any scheme)."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -78,7 +81,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or store_root(spark)).rstrip("/")
-        self._fs = _FS(spark, self.root)
+        self._fs = FileSystem(spark, self.root)
 
     def _layer(self, layer: str) -> str:
         return f"{self.root}/{layer}"
@@ -87,10 +90,17 @@ class TableStore:
     def new_version() -> str:
         return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
-    def publish(self, layer: str, tables: dict[str, DataFrame]) -> str:
-        """Write all ``tables`` as one version of ``layer``, then commit it."""
+    def publish(self, layer: str, tables: dict[str, DataFrame], replacing: DataFrame | None = None) -> str:
+        """Write all ``tables`` as one version of ``layer``, then commit it.
+
+        With ``replacing``, a table of keys, the version only takes the place of
+        rows with these keys; readers find all others in earlier versions, which
+        are not written again.
+        """
         version = self.new_version()
         base = f"{self._layer(layer)}/{version}"
+        if replacing is not None:
+            replacing.write.parquet(f"{base}/{REPLACED}")
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{base}/{name}")
         last = max((int(commit.split("-")[0]) for commit in self._commits(layer)), default=0)
@@ -104,19 +114,20 @@ class TableStore:
     def replace(self, layer: str, name: str, df: DataFrame) -> str:
         return self.publish(layer, {name: df})
 
-    def current_path(self, layer: str, name: str) -> str | None:
-        """Folder of the copy of a table committed last, or None."""
-        for version in reversed(self.versions(layer)):
-            path = f"{self._layer(layer)}/{version}/{name}"
-            if self._fs.exists(path):
-                return path
-        return None
-
     def read(self, layer: str, name: str) -> DataFrame:
-        path = self.current_path(layer, name)
-        if path is None:
-            raise FileNotFoundError(f"no committed table {layer}/{name} under {self.root}")
-        return self.spark.read.parquet(path)
+        """The current rows of a table: its last full version with all later replacements."""
+        parts, replaced = [], None
+        for version in reversed(self.versions(layer)):
+            path = f"{self._layer(layer)}/{version}"
+            if not self._fs.exists(f"{path}/{name}"):
+                continue
+            rows = self.spark.read.parquet(f"{path}/{name}")
+            parts.append(rows if replaced is None else rows.join(replaced, replaced.columns, "left_anti").select(rows.columns))
+            if not self._fs.exists(f"{path}/{REPLACED}"):
+                return reduce(DataFrame.unionByName, parts)
+            keys = self.spark.read.parquet(f"{path}/{REPLACED}")
+            replaced = keys if replaced is None else replaced.union(keys)
+        raise FileNotFoundError(f"no committed table {layer}/{name} under {self.root}")
 
     def versions(self, layer: str) -> list[str]:
         """Committed versions in the order of their commits."""
