@@ -143,5 +143,6 @@ def _pair_differences(sources: DataFrame, shares: DataFrame) -> DataFrame:
         "lang", "source", "share", "unused", F.inline("uses").alias("item", "item_share", "item_unused")).where("source < item").groupBy("lang", "source", "item").agg(
             F.sum(_difference("share", "item_share") - _difference("share", "item_unused") - _difference("unused", "item_share") + _difference("unused", "item_unused")).alias("forth"),
             F.sum(_difference("item_share", "share") - _difference("item_share", "unused") - _difference("item_unused", "share") + _difference("item_unused", "unused")).alias("back"))
-    both = both.select("lang", F.inline(F.array(F.struct("source", "item", F.col("forth").alias("value")), F.struct(F.col("item"), F.col("source"), F.col("back")))))
+    way = lambda source, item, value: F.struct(F.col(source).alias("source"), F.col(item).alias("item"), F.col(value).alias("value"))
+    both = both.select("lang", F.inline(F.array(way("source", "item", "forth"), way("item", "source", "back"))))
     return neither.union(forth).union(back).union(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
