@@ -65,8 +65,10 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _share(count: Column, words: Column) -> Column:
     """Smoothed share of a term in billionths, where ``terms`` kept terms occur ``words`` times; exact at any size."""
+    fits = count < 9_000_000_000       # beyond that, the product needs more than a long
     many = (count + 1).cast("decimal(28,0)") * F.lit(1_000_000_000).cast("decimal(10,0)")
-    return 1 + F.call_function("div", many, words + F.col("terms"))
+    return 1 + F.when(fits, F.call_function("div", (count + 1) * 1_000_000_000, words + F.col("terms"))).otherwise(
+        F.call_function("div", many, words + F.col("terms")))
 
 
 def _difference(p: str, q: str) -> Column:
@@ -109,10 +111,10 @@ def audit_sources(documents: DataFrame, min_documents: int = 3, top_terms: int =
         F.map_from_entries(F.collect_list(F.struct("source", F.struct("words", "unused")))).alias("of_source"))
     if sources.count() <= SOURCES_SENT:
         languages = F.broadcast(languages)
-    shares = kept.join(languages, "lang").select(
+    shares = checkpointed(kept.join(languages, "lang").select(
         "lang", "term", _share(F.col("count"), F.col("words")).alias("overall"), F.transform("uses", lambda use: F.struct(
             use["source"].alias("source"), _share(use["count"], F.col("of_source")[use["source"]]["words"]).alias("share"),
-            F.col("of_source")[use["source"]]["unused"].alias("unused"))).alias("uses"))
+            F.col("of_source")[use["source"]]["unused"].alias("unused"))).alias("uses")))
 
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     terms = shares.select("lang", "term", "overall", F.inline("uses")).where("share > overall").select(
