@@ -19,6 +19,10 @@ class SensorLayout:
     block by block and only passes small per-block summaries between
     neighbouring blocks, so a very long or very dense run never lands in a
     single task.
+
+    ``rows_per_block`` is for runs recorded so densely that one such block is too
+    much for a task: blocks with more readings are cut further, at quantiles of
+    their instants.  This reads the readings once more; results don't change.
     """
 
     robots: tuple[str, ...] = ("1", "2")
@@ -27,6 +31,7 @@ class SensorLayout:
     fill_digits: int = 3
     distance_channels: tuple[str, ...] = ("x_1", "y_1", "z_1", "x_2", "y_2")
     block_us: int = 10_000_000
+    rows_per_block: int | None = None
     encoder_type: str = "encoder"
     load_cell_type: str = "load_cell"
     nominal_period_ms: dict = field(

@@ -64,7 +64,10 @@ def observed_samples(clean_like: DataFrame, layout: SensorLayout = DEFAULT_LAYOU
     number, so ``min`` keeps a number over a NaN.
     """
     df = with_channel(clean_like).select("run_uuid", "time", "channel", "value")
-    df = blocks.cluster_by_block(blocks.keyed_rows(blocks.add_block(df, layout.block_us), ["run_uuid"]), ["run_uuid"])
+    df = blocks.keyed_rows(blocks.add_block(df, layout.block_us), ["run_uuid"])
+    if layout.rows_per_block:
+        df = blocks.split_dense_blocks(df, ["run_uuid"], layout.rows_per_block)
+    df = blocks.cluster_by_block(df, ["run_uuid"])
     return df.groupBy("run_uuid", blocks.BLK, blocks.US, "time").agg(
         *[F.min(F.when(F.col("channel") == F.lit(c), F.col("value"))).alias(c) for c in layout.channels]
     )

@@ -51,8 +51,14 @@ def heavy_runs(parsed_runs: DataFrame, min_share: float = 0.05) -> DataFrame:
 
 
 def bernoulli_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each row kept independently with probability ``fraction``."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``.
+
+    ``raw`` must come straight from Parquet files.  A hash of the seed, the row's
+    file and its place in it decides, so the same files and seed give the same
+    sample on any cluster.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return raw.where(F.pmod(place, F.lit(2**53)) < F.lit(int(fraction * 2**53)))
 
 
 def sample_preview(filled: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, per_run: int = 1000,

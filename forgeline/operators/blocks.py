@@ -21,8 +21,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgeline.sources.store import stored
+from forgeline.sources.tables import broadcast_if_small
+
 US = "_us"
 BLK = "_blk"
+#: Pieces that one time block can be cut into.
+MOST_PIECES = 256
 
 
 def add_block(df: DataFrame, block_us: int, time_col: str = "time") -> DataFrame:
@@ -32,6 +37,32 @@ def add_block(df: DataFrame, block_us: int, time_col: str = "time") -> DataFrame
     )
 
 
+def time_block(block_us: int) -> Column:
+    """The time block of a row, also where dense blocks were cut further."""
+    return F.floor(F.col(US) / F.lit(block_us)).cast("long")
+
+
+def split_dense_blocks(df: DataFrame, keys: Sequence[str], rows_per_block: int) -> DataFrame:
+    """Cut blocks of more than ``rows_per_block`` rows into pieces of about that size.
+
+    A quantile sketch of each block's instants gives the cut points, so the pieces
+    have like numbers of rows however unevenly these lie in time.  Rows of one
+    instant stay together, and blocks stay numbered in order of time.
+    """
+    sketched = df.groupBy(*keys, BLK).agg(
+        F.count(F.lit(1)).alias("_rows"), F.call_function("kll_sketch_agg_bigint", F.col(US), F.lit(4 * MOST_PIECES)).alias("_sketch")
+    ).where(F.col("_rows") > rows_per_block)
+    every = F.array(*[F.lit(n / MOST_PIECES) for n in range(1, MOST_PIECES)])
+    quantiles = sketched.withColumn("_at", F.call_function("kll_sketch_get_quantile_bigint", F.col("_sketch"), every))
+    pieces = F.least(F.ceil(F.col("_rows") / rows_per_block), F.lit(MOST_PIECES))
+    wanted = F.transform(F.sequence(F.lit(1), pieces - 1), lambda n: F.element_at("_at", F.floor(n * MOST_PIECES / pieces).cast("int")))
+    # a sketch drops values at random; kept once, the cuts are the same for every part of the plan
+    cuts = stored(quantiles.select(*keys, BLK, F.array_distinct(wanted).alias("_cuts")))
+    piece = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < F.col(US))), F.lit(0))
+    marked = df.join(broadcast_if_small(cuts, 100_000), [*keys, BLK], "left")
+    return marked.withColumn(BLK, F.col(BLK) * MOST_PIECES + F.when(F.col("_cuts").isNotNull(), piece).otherwise(0)).drop("_cuts")
+
+
 def keyed_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose keys and time are known.
 
@@ -172,12 +203,13 @@ def with_halo(df: DataFrame, lookback_us: int, block_us: int) -> DataFrame:
     """
     if lookback_us > block_us:
         raise ValueError("lookback must not exceed the block length")
-    edge = (F.col(BLK) + 1) * F.lit(block_us) - F.lit(lookback_us)
+    own = time_block(block_us)
+    edge = (own + 1) * F.lit(block_us) - F.lit(lookback_us)
     copies = F.when(
         F.col(US) > edge,
-        F.array(F.struct(F.col(BLK).alias("b"), F.lit(True).alias("n")),
-                F.struct((F.col(BLK) + 1).alias("b"), F.lit(False).alias("n"))),
-    ).otherwise(F.array(F.struct(F.col(BLK).alias("b"), F.lit(True).alias("n"))))
+        F.array(F.struct(own.alias("b"), F.lit(True).alias("n")),
+                F.struct((own + 1).alias("b"), F.lit(False).alias("n"))),
+    ).otherwise(F.array(F.struct(own.alias("b"), F.lit(True).alias("n"))))
     return (
         df.withColumn("_h", F.explode(copies))
         .withColumn("_hblk", F.col("_h.b"))

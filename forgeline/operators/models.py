@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from forgeline.config import DEFAULT_LAYOUT, SensorLayout
 from forgeline.operators.clean import known_channel, with_channel
 from forgeline.operators.motion import usable
-from forgeline.operators.quality import broadcast_if_small
 from forgeline.operators.quantiles import exact_percentiles
 from forgeline.sources.store import stored
+from forgeline.sources.tables import broadcast_if_small
 
 
 def channel_values(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -281,7 +281,7 @@ def resample_fixed_grid(filled: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT
     ).select("run_uuid", blocks.BLK, (F.col("_s") + F.col("_k") * F.lit(step)).alias(blocks.US),
              F.lit(1).alias("_g"))
     snap = F.struct(*[F.col(c) for c in layout.channels])
-    samples = filled.select("run_uuid", blocks.BLK, blocks.US, F.lit(0).alias("_g"), snap.alias("_snap"))
+    samples = filled.select("run_uuid", blocks.time_block(bus).alias(blocks.BLK), blocks.US, F.lit(0).alias("_g"), snap.alias("_snap"))
     grid = grid.withColumn("_snap", F.lit(None).cast(samples.schema["_snap"].dataType))
     both = samples.unionByName(grid)
     scanned = blocks.prev_next_observation(both, ["run_uuid"], ["_snap"], order=(blocks.US, "_g"), want_next=False)

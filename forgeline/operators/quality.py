@@ -12,6 +12,7 @@ from forgeline.functions.text import parse_utc_time, trim_white_space
 from forgeline.operators import blocks
 from forgeline.operators.quantiles import exact_percentiles
 from forgeline.operators.clean import RAW_COLUMNS, clean_columns, known_channel, with_channel
+from forgeline.sources.tables import broadcast_if_small
 
 
 def _stack(items: list[Column], alias: str = "_s") -> Column:
@@ -325,9 +326,3 @@ def plausible_readings(parsed: DataFrame, limits: DataFrame) -> DataFrame:
     bounds = broadcast_if_small(limits.select("channel", "min_value", "max_value"), 10_000)
     inside = F.col("value").between(F.col("min_value"), F.col("max_value"))
     return with_channel(parsed).join(bounds, "channel").where(inside).drop("channel", "min_value", "max_value")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

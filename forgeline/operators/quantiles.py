@@ -44,8 +44,13 @@ def exact_percentiles(
     found = F.when(~F.isnan(value), F.col(value))
     vals = df.select(*keys, found.alias("_v"), (F.monotonically_increasing_id() % salts).alias("_salt"))
     vals = vals.checkpoint(eager=True)
+    # infinite values are counted apart, and the search goes through the finite ones
+    infinite = float("inf")
+    finite = F.when(F.abs("_v") < infinite, F.col("_v"))
     stats = vals.groupBy(*keys).agg(
-        F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+        F.count("_v").alias("_n"), F.min(finite).alias("_lo"), F.max(finite).alias("_hi"),
+        F.count(F.when(F.col("_v") == -infinite, 1)).alias("_below"), F.count(finite).alias("_finite"))
+    vals = vals.where(F.abs("_v") < infinite)
     targets = []
     for i, q in enumerate(qs):
         pos = (F.col("_n") - 1) * F.lit(float(q))
@@ -54,10 +59,11 @@ def exact_percentiles(
         for side, rank in (("a", lo_rank), ("b", hi_rank)):
             targets.append(F.struct(F.lit(i).alias("qi"), F.lit(side).alias("side"), rank.alias("rank"),
                                     (pos - lo_rank).alias("frac")))
-    state = stats.select(*keys, "_n", "_lo", "_hi", F.explode(F.array(*targets)).alias("_t")).select(
+    state = stats.select("*", F.explode(F.array(*targets)).alias("_t")).select(
         *keys, "_n", F.col("_t.qi").alias("qi"), F.col("_t.side").alias("side"), F.col("_t.frac").alias("frac"),
-        F.col("_lo").alias("L"), F.col("_hi").alias("U"), F.col("_t.rank").alias("r"),
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("answer"),
+        F.col("_lo").alias("L"), F.col("_hi").alias("U"), (F.col("_t.rank") - F.col("_below")).alias("r"),
+        F.when(F.col("_n") == 0, None).when(F.col("_t.rank") < F.col("_below"), F.lit(-infinite)).when(F.col("_t.rank") >= F.col("_below") + F.col("_finite"), F.lit(infinite))
+        .when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("answer"),
     ).checkpoint(eager=True)
 
     tkeys = [*keys, "qi", "side"]
@@ -68,8 +74,9 @@ def exact_percentiles(
             break
         rows = vals.join(open_t.select(*tkeys, "L", "U", "r", every_salt), [*keys, "_salt"]).where(
             (F.col("_v") >= F.col("L")) & (F.col("_v") <= F.col("U")))
-        width = F.col("U") - F.col("L")
-        slice_ = F.least(F.floor((F.col("_v") - F.col("L")) / width * F.lit(buckets)).cast("long"),
+        scale = F.when(F.col("U") - F.col("L") == infinite, 0.5).otherwise(1.0)      # a range wider than the largest number
+        low = F.col("L") * scale
+        slice_ = F.least(F.floor((F.col("_v") * scale - low) / (F.col("U") * scale - low) * F.lit(buckets)).cast("long"),
                          F.lit(buckets - 1))
         counts = rows.groupBy(*tkeys, slice_.alias("_b")).agg(
             F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"),
@@ -97,7 +104,7 @@ def exact_percentiles(
     pairs = state.groupBy(*keys, "_n", "qi").agg(
         F.max("frac").alias("frac"), F.max(F.when(F.col("side") == "a", F.col("answer"))).alias("_a"),
         F.max(F.when(F.col("side") == "b", F.col("answer"))).alias("_b"))
-    interp = F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(
+    interp = F.when((F.col("_a") == F.col("_b")) | (F.col("frac") == 0), F.col("_a")).otherwise(
         (F.lit(1.0) - F.col("frac")) * F.col("_a") + F.col("frac") * F.col("_b"))
     return pairs.groupBy(*keys).agg(
         *[F.max(F.when(F.col("qi") == i, interp)).alias(f"p_{i}") for i in range(len(qs))], F.max("_n").alias("n"))

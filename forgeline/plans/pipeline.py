@@ -16,7 +16,7 @@ keep several rows per instant there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -158,9 +158,12 @@ def kinematics_keep_columns(layout: SensorLayout = DEFAULT_LAYOUT) -> list[str]:
 
 def run_sensor_etl(spark: SparkSession, raw: DataFrame, store: TableStore, layout: SensorLayout = DEFAULT_LAYOUT,
                    strict: bool = True, beside: dict[str, DataFrame] | None = None,
-                   stages: Sequence[str | Path] = ()) -> dict[str, DataFrame]:
+                   stages: Sequence[str | Path] = (), accept: Callable[[], None] | None = None) -> dict[str, DataFrame]:
     """Run the whole job and publish the four tables together.
 
+    ``accept`` is called once all readings were processed, before anything is
+    published; an error that it raises leaves the earlier tables in place.
+
     ``stages`` are SQL files run in order between the base values and the
     features (see :func:`with_sql_stage`).  A stage that fails or leaves out a
     column fails the job before any table is replaced.
@@ -175,6 +178,8 @@ def run_sensor_etl(spark: SparkSession, raw: DataFrame, store: TableStore, layou
     """
     etl_ts = now_utc()
     kin = stored(kinematics(raw, layout, strict, stages).select(*kinematics_keep_columns(layout)))
+    if accept:
+        accept()
     outputs = pipeline_outputs(raw, layout, etl_ts, shared=kin) | (beside or {})
     store.publish(TRNS_LAYER, outputs)
     return {name: store.read(TRNS_LAYER, name) for name in outputs}

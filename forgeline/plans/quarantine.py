@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forgeline.functions.ids import id_digits
@@ -41,15 +41,38 @@ def quarantine_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(P.WORK_LAYER, QUARANTINE)
 
 
-def etl_with_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+class QuarantineLimit:
+    """Counts all rows and those set aside while another job reads them.
+
+    Spark reports the counts of ``watched(rows)`` with the first job that reads
+    it, so they cost no scan of their own.  Calling the limit fails if more than
+    ``most`` of the rows were set aside.
+    """
+
+    def __init__(self, most: float):
+        self.most = most
+        self._counts = Observation()
+
+    def watched(self, checked: DataFrame) -> DataFrame:
+        return checked.observe(self._counts, F.count(F.lit(1)).alias("rows"), F.count("reason").alias("set_aside"))
+
+    def __call__(self) -> None:
+        counts = self._counts.get
+        if counts["set_aside"] > self.most * counts["rows"]:
+            raise ValueError(f"{counts['set_aside']} of {counts['rows']} readings are unusable, more than {self.most:.0%}")
+
+
+def etl_with_quarantine_job(spark: SparkSession, data_dir: str, most_quarantined: float = 1.0) -> DataFrame:
     """Publish the four tables from usable rows only, and the quarantine beside them.
 
-    Returns per run how many rows came in and were set aside, and the
+    If more than the share ``most_quarantined`` of all rows is unusable, the
+    delivery itself is suspect: the job fails and earlier tables stay.  Returns per run how many rows came in and were set aside, and the
     statistics of the rest (null when nothing was left).
     """
     checked = checked_readings(spark, data_dir)
-    outputs = P.run_sensor_etl(spark, passed_on(checked), TableStore(spark), strict=False,
-                               beside={QUARANTINE: set_aside(checked)})
+    limit = QuarantineLimit(most_quarantined)
+    outputs = P.run_sensor_etl(spark, passed_on(limit.watched(checked)), TableStore(spark), strict=False,
+                               beside={QUARANTINE: set_aside(checked)}, accept=limit)
     run = id_digits(F.col("run_uuid"), checked.schema["run_uuid"].dataType)
     counts = checked.groupBy(run.alias("run_uuid")).agg(
         F.count(F.lit(1)).alias("readings_in"), F.count("reason").alias("quarantined"))

@@ -16,10 +16,11 @@ from forgeline.functions.text import trim_white_space
 from forgeline.operators import approx, blocks, fill_variants, forming, models, motion, paths, quality, quantiles
 from forgeline.operators.clean import clean_columns, clean_readings, known_channel, with_channel
 from forgeline.operators.fill import sample_hash
+from forgeline.operators.sketches import force_percentiles_by_period, force_sketches
 from forgeline.operators.stats import runtime_stats
 from forgeline.plans import pipeline as P
 from forgeline.sources import tables
-from forgeline.sources.store import stored
+from forgeline.sources.store import TableStore, stored
 
 L = DEFAULT_LAYOUT
 
@@ -280,8 +281,7 @@ def approx_heavy_runs_job(spark, data_dir):
 def bernoulli_sample_readings_job(spark, data_dir):
     """About one raw reading in a hundred, reproducibly.
 
-    Samples the scan itself: spreading the rows over the cores first would
-    make the choice depend on their number.
+    Samples the scan itself, where every row still knows its file and place.
     """
     return approx.bernoulli_sample(tables.read_table(spark, data_dir, "readings"), 0.01, seed=17)
 
@@ -372,3 +372,10 @@ def dtw_run_alignment_job(spark, data_dir):
     repeats = tables.read_table(spark, data_dir, "repeat_readings")
     parsed = repeats.select("design_id", *clean_columns(repeats))
     return paths.dtw_run_alignment(quality.plausible_readings(parsed, tables.read_channel_limits(spark, data_dir)), L)
+
+
+def force_percentiles_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of the forces of every run and hour, and answer days, weeks and the whole from them."""
+    store = TableStore(spark)
+    store.replace(P.TRNS_LAYER, "force_sketches", force_sketches(_kin(spark, data_dir)))
+    return force_percentiles_by_period(store.read(P.TRNS_LAYER, "force_sketches"))

@@ -28,3 +28,17 @@ def test_exact_percentiles_match_brute_force(spark, buckets, small):
         for i, q in enumerate(qs):
             want = np.percentile(vals, q * 100, method="linear")
             assert got[f"g{g}"][f"p_{i}"] == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+def test_infinite_and_huge_values_count(spark):
+    inf = float("inf")
+    groups = {"a": [-inf, inf, inf, *[i / 7 for i in range(6000)]], "b": [inf] * 5, "c": [-inf, 1.0], "d": [-1.7e308, 0.0, 1.7e308] * 40, "e": [-inf, 2.0, 2.0, inf]}
+    df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, v double")
+    qs = [0.0, 0.5, 0.9, 1.0]
+    for r in exact_percentiles(df, ["k"], "v", qs, buckets=64, small=16).collect():
+        held = sorted(groups[r.k])
+        for i, q in enumerate(qs):
+            at, part = divmod((len(held) - 1) * q, 1)
+            low, high = held[int(at)], held[min(int(at) + 1, len(held) - 1)]
+            want = low if low == high or part == 0 else (1 - part) * low + part * high
+            assert r[f"p_{i}"] == pytest.approx(want, rel=1e-12), (r.k, q)

@@ -1,5 +1,6 @@
 """Setting unusable readings aside and answering export requests.  All rows are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from forgeline.config import DEFAULT_LAYOUT
@@ -55,3 +56,11 @@ def test_requested_runs_are_exported_in_time_order(spark, tmp_path):
             assert lines[0].value.startswith("time,") and "run_uuid" in lines[0].value
             times += [line.value.split(",")[0] for line in lines[1:]]
         assert times == sorted(times) and len(times) == 5
+
+
+def test_too_many_unusable_readings_fail_the_job(spark, tmp_path):
+    folder = _tables(spark, tmp_path)
+    before = TableStore(spark).versions("trns")
+    with pytest.raises(ValueError, match="5 of 27 readings"):
+        quarantine.etl_with_quarantine_job(spark, folder, most_quarantined=0.1)
+    assert TableStore(spark).versions("trns") == before
