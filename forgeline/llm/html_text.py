@@ -28,16 +28,25 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is never shown as text of the page.
 UNSEEN = frozenset("head script style template noscript svg math iframe object canvas audio video select textarea button".split())
 #: Elements around the text rather than of it.
-AROUND = frozenset("nav footer aside form menu dialog".split())
+AROUND = frozenset("nav footer aside menu dialog".split())
 #: Words in class, id or role that mark what is not article text.
-AROUND_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs "
-    "sidebar complementary cookie cookies consent notice alert popup modal dialog overlay comment comments disqus respond share sharing social "
-    "related recommended newsletter subscribe signup login search footer contentinfo masthead pagination pager toolbar widget".split()
+FOREIGN_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent notice alert "
+    "comment comments disqus respond share sharing social related recommended newsletter subscribe".split()
 )
+#: Words that name a part of the layout.  Such a part may hold the article, and a paragraph so named is text.
+LAYOUT_NAMES = frozenset(
+    "nav navbar navigation menu breadcrumb breadcrumbs sidebar complementary popup modal dialog overlay signup login search "
+    "footer contentinfo masthead pagination pager toolbar widget".split()
+)
+#: Elements that hold text rather than parts of the page.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd figcaption caption td th".split())
+#: Names that begin so tell what stands elsewhere on the page.
+ABOUT_OTHERS = frozenset("has with without no".split())
 #: Elements within a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-ARTICLE, OPEN, OTHER = range(3)
+#: Kinds of text: in an article, anywhere, around it, and in a part of the layout that may yet hold an article.
+ARTICLE, OPEN, OTHER, LAYOUT = range(4)
 #: Runs of words are first told apart by so many bits of their hash.
 FILTER_BITS = 26
 _BASE = 0x9E3779B97F4A7C15
@@ -55,7 +64,8 @@ class _Page(HTMLParser):
     def _end_block(self) -> None:
         if self._held:
             if text := " ".join("".join(self._held).split()):
-                self.blocks.append((self._open[-1][1] if self._open else OPEN, text))
+                kind = self._open[-1][1] if self._open else OPEN
+                self.blocks.append((OTHER if kind == LAYOUT else kind, text))
             self._held = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -66,13 +76,17 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         kind, unseen = self._open[-1][1:] if self._open else (OPEN, False)
-        named = {w for key, value in attrs if key in ("class", "id", "role") and value for w in re.split(r"[^a-z]+", value.lower())}
+        names = [re.split(r"[^a-z]+", name) for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()]
+        named = {word for words in names if words[0] not in ABOUT_OTHERS for word in words}
         hidden = any(key == "hidden" or (key, value) == ("aria-hidden", "true") for key, value in attrs)
         unseen = unseen or tag in UNSEEN or hidden
-        if tag in AROUND or tag == "header" and kind != ARTICLE or tag not in ("html", "body", "article", "main") and named & AROUND_NAMES:
+        part = tag not in ("html", "body", "article", "main")
+        if tag in AROUND or tag == "header" and kind != ARTICLE or part and named & FOREIGN_NAMES:
             new = OTHER
-        elif kind == OPEN and (tag in ("article", "main") or "main" in named and "role" in dict(attrs)):
+        elif kind in (OPEN, LAYOUT) and (tag in ("article", "main") or "main" in named and "role" in dict(attrs)):
             new = ARTICLE
+        elif kind != OTHER and (tag == "form" or part and tag not in TEXT and named & LAYOUT_NAMES):
+            new = LAYOUT
         else:
             new = kind
         if new != kind and tag in INLINE:
@@ -96,6 +110,8 @@ class _Page(HTMLParser):
             self._held.append(data)
 
     def finish(self) -> list[tuple[int, str]]:
+        if self.rawdata.startswith("<!--"):     # a comment without an end hides the rest, as in a browser
+            self.rawdata = ""
         self.close()
         self._end_block()
         return self.blocks

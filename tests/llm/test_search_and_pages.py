@@ -123,3 +123,15 @@ def test_reworded_license_notices(documents):
     }
     rows = scan_licenses(documents([f"A story of the sea. {t}\nand more" for t in wanted] + ["The MIT students drive without a license"])).orderBy("doc_id").collect()
     assert [(r.doc_id, r.license) for r in rows] == list(enumerate(wanted.values()))
+
+
+@pytest.mark.parametrize("layout", ["has-sidebar", "search-results", "widget-area", "with-nav footer-fixed", "login-form"])
+def test_layout_names_around_an_article(layout):
+    page = f"""<body><div class="{layout}"><div class="sidebar">Links</div><article><p>First.</p><p class="search">Second.</p>
+    <div class="search">Find</div></article></div><div class="comments"><article>Me too</article></div></body>"""
+    assert host_texts([page]) == ["First. Second."]
+
+
+def test_article_in_a_form_and_open_comment():
+    assert host_texts(["<form><label>Name</label><main><p>Text</p></main></form>"]) == ["Text"]
+    assert host_texts(["<p>Seen</p><!-- <p>Not seen</p> <b>"]) == ["Seen"]
