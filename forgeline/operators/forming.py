@@ -72,6 +72,27 @@ def forming_force_map(readings: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT
         F.min("z").alias("deepest_mm"))
 
 
+def design_repeatability_map(readings: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Where repeated formings of one part design differ, per arm and 10 mm square.
+
+    ``readings`` also name the ``design_id`` that their run formed.  Every run with
+    the square counts once: ``mean_deepest_mm`` and ``mean_force_n`` are means over
+    runs, ``deepest_range_mm`` and ``force_range_n`` the spread between them.
+    ``design_runs`` are the design's runs with any square of the arm, ``runs``
+    those with this one.
+    """
+    keyed = readings.withColumn("run_uuid", F.concat_ws("/", F.col("design_id").cast("string"), "run_uuid"))
+    cells = forming_force_map(keyed, layout).withColumn("design_id", F.substring_index("run_uuid", "/", 1).cast("long"))
+    formed = cells.select("design_id", "robot_id", "run_uuid").distinct().groupBy("design_id", "robot_id").agg(F.count("*").alias("design_runs"))
+    spread = lambda c: F.max(c) - F.min(c)
+    squares = cells.groupBy("design_id", "robot_id", "cell_x", "cell_y").agg(
+        F.count("*").alias("runs"), F.avg("deepest_mm").alias("mean_deepest_mm"), spread("deepest_mm").alias("deepest_range_mm"),
+        F.avg("mean_force_n").alias("mean_force"), spread("mean_force_n").alias("force_range_n"))
+    return squares.join(formed, ["design_id", "robot_id"]).select(
+        "design_id", "robot_id", "cell_x", "cell_y", "design_runs", "runs", "mean_deepest_mm", "deepest_range_mm",
+        F.col("mean_force").alias("mean_force_n"), "force_range_n")
+
+
 # ------------------------------------------------------------ forming layers
 
 

@@ -357,6 +357,18 @@ def forming_force_map_job(spark, data_dir):
     return forming.forming_force_map(_plausible(spark, data_dir), L)
 
 
+def _repeated(spark, data_dir) -> DataFrame:
+    """Plausible readings of repeated runs, with the design that each run formed."""
+    repeats = tables.read_table(spark, data_dir, "repeat_readings")
+    parsed = repeats.select("design_id", *clean_columns(repeats))
+    return quality.plausible_readings(parsed, tables.read_channel_limits(spark, data_dir))
+
+
+def design_repeatability_map_job(spark, data_dir):
+    """Where repeated formings of a part design differ in depth and force."""
+    return forming.design_repeatability_map(_repeated(spark, data_dir), L)
+
+
 def layer_segmentation_job(spark, data_dir):
     """Forming layers of every run and arm, by depth steps of 1 mm."""
     return forming.layer_segmentation(_plausible(spark, data_dir), L)
@@ -369,9 +381,7 @@ def layer_process_report_job(spark, data_dir):
 
 def dtw_run_alignment_job(spark, data_dir):
     """Arm-1 tool paths of repeated runs, aligned point by point with the first run of their design."""
-    repeats = tables.read_table(spark, data_dir, "repeat_readings")
-    parsed = repeats.select("design_id", *clean_columns(repeats))
-    return paths.dtw_run_alignment(quality.plausible_readings(parsed, tables.read_channel_limits(spark, data_dir)), L)
+    return paths.dtw_run_alignment(_repeated(spark, data_dir), L)
 
 
 def force_percentiles_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:

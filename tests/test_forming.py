@@ -6,9 +6,10 @@ import pytest
 
 from forgeline.config import DEFAULT_LAYOUT
 from forgeline.operators import forming, models
+from forgeline.operators.clean import clean_columns
 from forgeline.operators.quality import plausible_readings
 from forgeline.plans import pipeline
-from helpers import at, raw_df, reading, triple
+from helpers import RAW_SCHEMA, at, raw_df, reading, triple
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +61,17 @@ def test_motion_states_are_found_despite_a_spike(spark, limits):
     kin = pipeline.kinematics_of(_plausible(spark, limits, rows))
     counts = {r["state"]: r["count"] for r in models.kmeans_motion_states(kin).groupBy("state").count().collect()}
     assert sorted(counts) == [0, 1, 2] and min(counts.values()) > 30
+
+
+def test_repeatability_counts_every_run_once(spark):
+    def formed(run, depths, force):
+        """Three readings of position and force at each of several instants."""
+        return [r for i, (x, z) in enumerate(depths) for r in (
+            *triple(20 * i, "", 1, (x, 5.0, z), run), *triple(20 * i, "f", 1, (force, 0.0, 0.0), run))]
+
+    runs = [(7, formed(1.0, [(2, -1.0), (4, -3.0), (15, -2.0)], 10.0)), (7, formed(2.0, [(2, -5.0)] * 9, 40.0)), (8, formed(1.0, [(-2, -1.0)], 6.0))]
+    rows = [(design, *r) for design, readings in runs for r in readings]
+    raw = spark.createDataFrame([(d, t, float(v), *rest) for d, t, v, *rest in rows + rows[:5]], "design_id long, " + RAW_SCHEMA)
+    found = forming.design_repeatability_map(raw.select("design_id", *clean_columns(raw)))
+    assert {tuple(r) for r in found.collect()} == {
+        (7, "1", 0, 0, 2, 2, -4.0, 2.0, 25.0, 30.0), (7, "1", 1, 0, 2, 1, -2.0, 0.0, 10.0, 0.0), (8, "1", -1, 0, 1, 1, -1.0, 0.0, 6.0, 0.0)}
