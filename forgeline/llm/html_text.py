@@ -317,10 +317,11 @@ def extract_main_text(pages: DataFrame, pages_at_once: int = 512, run: int = 8)
         for html in batches:
             yield html.map(_packed)
 
-    # pages are parsed once; the passes below read their blocks
+    # pages are parsed once; the passes below read their blocks.  Pages of a host lie together, where their frame compresses well
     path = f"{shared_dir(spark)}/pages-{uuid.uuid4().hex}"
     blocks = F.pandas_udf(parse, "string")(F.col("html"))
-    hosted.select("page_id", "url", "host", "host_pages", part.alias("part"), blocks.alias("blocks")).write.parquet(path)
+    hosted.select("page_id", "url", "host", "host_pages", part.alias("part"), blocks.alias("blocks")).sortWithinPartitions(
+        "host", "part").write.option("compression", "zstd").parquet(path)
     parsed = spark.read.parquet(path)
     between = _shared_between_parts(parsed.where("host_pages is not null"), run)
 
