@@ -16,6 +16,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,12 +129,14 @@ def _words(blocks: list[tuple[int, str]]) -> list[str]:
     return [w for _, text in blocks for w in text.split(" ")]
 
 
-def _packed(html: str | None) -> str:
-    """Blocks of a page as lines, each with its kind before its text."""
-    return "\n".join(f"{kind}{text}" for kind, text in page_blocks(html))
+def _packed(html: str | None) -> bytes:
+    """Blocks of a page as lines, each with its kind before its text, compressed."""
+    lines = "\n".join(f"{kind}{text}" for kind, text in page_blocks(html))
+    return zstandard.compress(lines.encode("utf-8", "replace"))
 
 
-def _unpacked(lines: str) -> list[tuple[int, str]]:
+def _unpacked(packed: bytes) -> list[tuple[int, str]]:
+    lines = zstandard.decompress(packed).decode()
     return [(int(line[0]), line[1:]) for line in lines.split("\n")] if lines else []
 
 
@@ -264,7 +267,7 @@ def _shared_between_parts(pages: DataFrame, run: int) -> DataFrame:
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             hosts = [list(group) for _, group in batch.groupby("host")["blocks"]]
-            marked = [_undecided_runs([_unpacked(b) for b in group[part]], run) for group in hosts for part in text_slices(group, 4_000_000)]
+            marked = [_undecided_runs([_unpacked(b) for b in group[part]], run) for group in hosts for part in text_slices(group, 1_500_000)]
             bits = np.unique(np.concatenate([*marked, np.empty(0, np.int64)]).view(np.uint64) >> np.uint64(64 - FILTER_BITS))
             word, first = np.unique(bits >> np.uint64(6), return_index=True)
             values = np.bitwise_or.reduceat(np.uint64(1) << (bits & np.uint64(63)), first) if len(bits) else bits
@@ -317,11 +320,10 @@ def extract_main_text(pages: DataFrame, pages_at_once: int = 512, run: int = 8)
         for html in batches:
             yield html.map(_packed)
 
-    # pages are parsed once; the passes below read their blocks.  Pages of a host lie together, where their frame compresses well
+    # pages are parsed once; the passes below read their blocks
     path = f"{shared_dir(spark)}/pages-{uuid.uuid4().hex}"
-    blocks = F.pandas_udf(parse, "string")(F.col("html"))
-    hosted.select("page_id", "url", "host", "host_pages", part.alias("part"), blocks.alias("blocks")).sortWithinPartitions(
-        "host", "part").write.option("compression", "zstd").parquet(path)
+    blocks = F.pandas_udf(parse, "binary")(F.col("html"))
+    hosted.select("page_id", "url", "host", "host_pages", part.alias("part"), blocks.alias("blocks")).write.parquet(path)
     parsed = spark.read.parquet(path)
     between = _shared_between_parts(parsed.where("host_pages is not null"), run)
 
