@@ -51,6 +51,8 @@ ARTICLE, OPEN, OTHER, LAYOUT = range(4)
 #: Runs of words are first told apart by so many bits of their hash.
 FILTER_BITS = 26
 _BASE = 0x9E3779B97F4A7C15
+#: Parsed pages are kept and moved compressed, each on its own.
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=9), zstandard.ZstdDecompressor()
 
 
 class _Page(HTMLParser):
@@ -132,11 +134,11 @@ def _words(blocks: list[tuple[int, str]]) -> list[str]:
 def _packed(html: str | None) -> bytes:
     """Blocks of a page as lines, each with its kind before its text, compressed."""
     lines = "\n".join(f"{kind}{text}" for kind, text in page_blocks(html))
-    return zstandard.compress(lines.encode("utf-8", "replace"))
+    return _COMPRESSOR.compress(lines.encode("utf-8", "replace"))
 
 
 def _unpacked(packed: bytes) -> list[tuple[int, str]]:
-    lines = zstandard.decompress(packed).decode()
+    lines = _DECOMPRESSOR.decompress(packed).decode()
     return [(int(line[0]), line[1:]) for line in lines.split("\n")] if lines else []
 
 
