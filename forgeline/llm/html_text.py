@@ -52,7 +52,7 @@ ARTICLE, OPEN, OTHER, LAYOUT = range(4)
 FILTER_BITS = 26
 _BASE = 0x9E3779B97F4A7C15
 #: Parsed pages are kept and moved compressed, each on its own.
-_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=9), zstandard.ZstdDecompressor()
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=6), zstandard.ZstdDecompressor()
 
 
 class _Page(HTMLParser):
