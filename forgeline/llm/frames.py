@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from forgeline.sources.store import shared_dir
 
+#: The rows of a label are ranked in so many parts first.
+LABEL_PARTS = 64
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the cluster's shared folder.
@@ -39,12 +42,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int, max
     ordered by hash.
     """
     order = F.xxhash64(F.col("doc_id").cast("string"))
-    in_class = Window.partitionBy("label").orderBy("picked_by", "doc_id")
+    # a label may hold most rows: each part of it is cut to size before the parts meet
+    in_part, in_class = (Window.partitionBy("label", *part).orderBy("picked_by", "doc_id") for part in (["part"], []))
     chosen = (
         labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
-        .select("doc_id", "label", order.alias("picked_by"))
+        .select("doc_id", "label", order.alias("picked_by"), F.pmod(order, F.lit(LABEL_PARTS)).alias("part"))
+        .withColumn("nth", F.row_number().over(in_part))
+        .where(F.col("nth") <= per_class)
         .withColumn("nth", F.row_number().over(in_class))
         .where(F.col("nth") <= per_class)
+        .drop("part")
         .orderBy("nth", "label")
         .limit(per_class * max_classes)
     )

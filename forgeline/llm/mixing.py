@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: Each source is put in order in so many blocks, each on its own.
 BLOCKS = 1024
+#: Columns of the plan beside those of the documents.
+ADDED = ("size", "source_size", "target", "copies", "moments")
 
 
 def _repeating(values: tuple[float, ...], rank: Column) -> Column:
@@ -68,8 +70,7 @@ def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     source comes early, above 0 late.  Rows that repeat a ``doc_id`` count
     separately.  Columns of these names in the input are replaced.
     """
-    added = ("size", "source_size", "target", "copies", "moments")
-    kept = [c for c in documents.columns if c not in added]
+    kept = [c for c in documents.columns if c not in ADDED]
     order = F.xxhash64(F.col("doc_id").cast("string"), F.lit("mix"))
     sized = documents.select(
         *kept, F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
@@ -103,6 +104,7 @@ def mix_documents(documents: DataFrame, **settings) -> DataFrame:
     Takes the settings of :func:`mix_plan` and returns the columns of
     ``documents``, range-sorted by the moment at which each copy is due.
     """
-    plan = mix_plan(documents, **settings)
-    copies = plan.select(*documents.columns, F.explode("moments").alias("_moment"))
+    own = {c: f"_own_{c}" for c in ADDED if c in documents.columns}
+    plan = mix_plan(documents.withColumnsRenamed(own), **settings)
+    copies = plan.select(*(F.col(own.get(c, c)).alias(c) for c in documents.columns), F.explode("moments").alias("_moment"))
     return copies.orderBy("_moment", "doc_id").drop("_moment")

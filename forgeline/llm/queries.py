@@ -69,9 +69,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mix takes from every document."""
+    """Words that the mix takes from every document, and when.
+
+    ``moments`` has the training position of each copy, from 0 to 1.  Rows are
+    in the order in which training first meets them; those left out come last.
+    """
     plan = mixing.mix_plan(read_table(spark, data_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.size("moments") * F.col("size")).alias("taken"))
+    taken = plan.select("doc_id", "size", "source_size", "target", (F.size("moments") * F.col("size")).alias("taken"), "moments")
+    return taken.orderBy(F.get("moments", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
