@@ -19,13 +19,24 @@ from forgeline.sources.store import shared_dir
 from forgeline.sources.tables import read_table
 
 
+#: A text of at least so many characters must be in one language with this probability.
+JUDGED_LENGTH, LEAST_PROBABILITY = 100, 0.4
+#: Parts of the training order that are packed one after another.
+PHASES = 64
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no language: null ones and those without a letter.
+    """Drop documents that are in no language the network knows.
 
-    Without any labelled document no language is known, and texts with letters stay.
+    These are null texts, texts without a letter, and texts in which no language
+    prevails.  Texts too short to judge stay.  Without any labelled document no
+    language is known, and every text with a letter stays.
     """
-    known = language_id.predict_language(docs, language_id.fit_language_model(docs))
-    return known.where(~F.col("lang_pred").eqNullSafe(language_id.UNDETERMINED)).select(docs.columns)
+    own = {c: f"_own_{c}" for c in ("lang_pred", "score", "position_share") if c in docs.columns}
+    judged = language_id.predict_language(docs.withColumnsRenamed(own), language_id.fit_language_model(docs))
+    unclear = (F.length("text") >= JUDGED_LENGTH) & (F.col("score") < LEAST_PROBABILITY)
+    known = F.col("lang_pred").isNull() | (F.col("lang_pred") != language_id.UNDETERMINED) & ~unclear
+    return judged.where(known).select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +59,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix into sequences of 4096 tokens."""
-    return packing.pack_documents(docs, tokenizer_file(), capacity=4096)
+    """Pack the mix into sequences of 4096 token ids that follow the training order."""
+    return packing.pack_documents(packing.stored_in_phases(docs, PHASES), tokenizer_file(), capacity=4096, with_ids=True, phase="phase")
 
 
 STAGES = [
@@ -62,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return the packed pieces."""
+    """Apply all stages to the ``documents`` table and return the packed pieces with their token ids."""
     folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
