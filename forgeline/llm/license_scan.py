@@ -24,11 +24,24 @@ NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "Apache License Version 2.0, January 2004",
     ),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
+    "MIT-0": ("Licensed under the MIT No Attribution License.", "Licensed under the MIT-0 License."),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "BSL-1.0": (
+        "Licensed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    ),
+    "EPL-2.0": ("Licensed under the Eclipse Public License, Version 2.0.", "Licensed under the terms of the Eclipse Public License 2.0 which is available at"),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -47,25 +60,31 @@ _GNU_HEADER = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
     "either version {} of the License, or (at your option) any later version."
 )
-for _name, _title, _version in (
-    ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3"),
+for _name, _title, _version, _date in (
+    ("GPL-2.0", "General Public License", "2", "June 1991"), ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"), ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
 ):
+    _letters = _name.split("-")[0]
     _short = NOTICES.get(_name, (f"This work is licensed under the GNU {_title}, version {_version}.",))
-    NOTICES[_name] = (*_short, "This program " + _GNU_HEADER.format(_title, _version))
+    _abbreviated = (f"Licensed under the {_letters}{by}{_version}." for by in ("v", " v", "-"))
+    NOTICES[_name] = (*_short, *_abbreviated, f"GNU {_title} Version {_version}, {_date}", "This program " + _GNU_HEADER.format(_title, _version))
 #: Words that may be missing from a notice or inserted into it.
 HARMLESS = frozenset("a an the this these that it its is are and or of under terms conditions version v file files program project library software code work package source either".split())
 _SAME = dict.fromkeys("released distributed available provided published".split(), "licensed") | {"licence": "license"}
-_SPDX = re.compile(r"SPDX-License-Identifier:\s*\(?\s*([A-Za-z0-9.+-]*[A-Za-z0-9+])", re.I)
-_BSD_END = re.compile(r"this\s+software\s+is\s+provided\s+by", re.I)
-_BSD_THIRD = re.compile(r"endorse\s+or\s+promote", re.I)
+_ID = r"\(*[A-Za-z0-9.+-]*[A-Za-z0-9+]\)*"
+_TAG = re.compile(rf"\b(SPDX-License-Identifier|licen[cs]e):[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)", re.I)
+_NEGATED = re.compile(r"(?:\b(?:not|never|no longer)|n['\u2019]t)(?:\s+(?:be|been|being|yet))?\s+$", re.I)
+#: Licences that begin alike end in a disclaimer, and what stands before it tells them apart, unless another licence begins first.
+_DISCLAIMER = re.compile(r"(?:this|the)\s+software\s+is\s+provided|(?P<other>redistribution\s+and\s+use\s+in|permission\s+is\s+hereby\s+granted)", re.I)
+_ENDORSE = re.compile(r"endorse\s+or\s+promote", re.I)
+_KEEP_NOTICE = re.compile(r"permission\s+notice\s+shall\s+be\s+included", re.I)
+_GOOD_NOT_EVIL = re.compile(r"used\s+for\s+good,?\s+not\s+evil", re.I)
 #: A notice holds one of these, in any case.
-MARKERS = "licen[cs]e|permission is hereby granted|redistribution and use|(?:released|distributed|available) under|copyright"
+MARKERS = "licen[cs]e|gpl|permission is hereby granted|permission to use, copy|redistribution and use|(?:released|distributed|available) under|copyright"
 _WORD = re.compile(r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*")
 #: Characters before and after a marker that are looked at.
 REACH = 300
-#: Characters after the first sentence of a BSD licence within which its clauses end.
-CLAUSES = 3000
 
 
 @lru_cache(maxsize=1)
@@ -121,29 +140,47 @@ def identify_notice(block: str, marker_at: int, least_saving: float = 0.02) -> t
     return None
 
 
-def _spdx_notice(block: str, marker_at: int) -> tuple[str, float, int, int, int] | None:
-    """The licence that an SPDX tag around a place of ``block`` names, if any."""
-    for tag in _SPDX.finditer(block):
+def _tagged_notice(block: str, marker_at: int) -> tuple[str, None, int, int, int] | None:
+    """The whole SPDX expression of a tag around a place of ``block``, if any.
+
+    After a plain "License:" only known identifiers count.
+    """
+    known = {name.lower(): name for name in NOTICES}
+    for tag in _TAG.finditer(block):
         if tag.start() <= marker_at < tag.end():
-            plain = re.sub(r"(-only|-or-later|\+)$", "", tag[1], flags=re.I)
-            known = {name.lower(): name for name in (*NOTICES, "BSD-2-Clause")}
-            return known.get(plain.lower(), tag[1]), 1.0, 0, tag.start(), tag.end()
+            names = re.findall(r"[^\s()]+", tag[2])
+            plain = [re.sub(r"(-only|-or-later|\+)$", "", n, flags=re.I).lower() for n in names[::2]]
+            if len(tag[1]) > len("license") or known.keys() >= set(plain):
+                as_listed = lambda m: known.get(m[0].lower(), m[0].upper() if m[0].lower() in ("and", "or", "with") else m[0])
+                expression = re.sub(r"[^\s()]+", as_listed, tag[2])
+                balanced = expression if expression.count("(") == expression.count(")") else re.sub(r"[()]", "", expression)
+                return balanced, None, 0, tag.start(), tag.end()
     return None
 
 
-def _by_clauses(name: str, rest: str) -> str:
-    """Tell the BSD licences apart by the clause before the disclaimer in ``rest``."""
-    end = _BSD_END.search(rest) if name == "BSD-3-Clause" else None
-    return "BSD-2-Clause" if end and not _BSD_THIRD.search(rest, 0, end.start()) else name
+def _by_clauses(name: str, text: str, start: int) -> str:
+    """Tell licences that begin alike apart by their clauses, from ``start`` to the disclaimer."""
+    end = _DISCLAIMER.search(text, start)
+    if not end or end["other"]:
+        return name
+    if name == "BSD-3-Clause" and not _ENDORSE.search(text, start, end.start()):
+        return "BSD-2-Clause"
+    if name == "MIT" and _GOOD_NOT_EVIL.search(text, start, end.start()):
+        return "JSON"
+    if name == "MIT" and not _KEEP_NOTICE.search(text, start, end.start()):
+        return "MIT-0"
+    return name
 
 
 def scan_licenses(documents: DataFrame, **settings) -> DataFrame:
     """Every licence notice in ``documents``, with its place.
 
-    Returns a row per notice: ``doc_id``, ``license`` (SPDX identifier),
-    ``start`` and ``end`` (characters of the text), ``notice``, ``saving`` and
-    ``different_words``.  Whole texts are searched; texts that are null, empty
-    or without a notice give no row.  Repeated rows are each reported.
+    Returns a row per notice: ``doc_id``, ``license`` (SPDX expression),
+    ``start`` and ``end`` (characters of the text), ``notice``, ``saving`` (null
+    for a tag, which is read as it stands) and ``different_words``.  Whole texts
+    are searched; texts that are null, empty or without a notice give no row,
+    and neither does a notice that is denied ("not licensed under ...").
+    Repeated rows are each reported.
     """
     marker = re.compile(MARKERS, re.I)
 
@@ -157,11 +194,13 @@ def scan_licenses(documents: DataFrame, **settings) -> DataFrame:
                     if hit.start() < done:
                         continue
                     block, at = text[start : hit.end() + REACH], hit.start() - start
-                    if found := _spdx_notice(block, at) or identify_notice(block, at, **settings):
+                    if found := _tagged_notice(block, at) or identify_notice(block, at, **settings):
                         name, saving, different, begin, end = found
                         done = start + end
-                        if text[start + begin : done].lower().startswith("redistribution"):
-                            name = _by_clauses(name, text[done : done + CLAUSES])
+                        if _NEGATED.search(text, max(0, start + begin - 30), start + begin):
+                            continue
+                        if text[start + begin : done].lower().startswith(("redistribution", "permission")):
+                            name = _by_clauses(name, text, done)
                         rows.append((doc_id, name, start + begin, done, text[start + begin : done], saving, different))
             yield pd.DataFrame(rows, columns=names)
 

@@ -118,7 +118,7 @@ def test_reworded_license_notices(documents):
     as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
     wanted = {
         "Licensed under the MIT License": "MIT", "Licensed under the terms of the MIT licence.": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0",
-        "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", header.format("", 2): "GPL-2.0", header.format("", 3): "GPL-3.0", header.format("Lesser ", 3): "LGPL-3.0",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0-or-later", header.format("", 2): "GPL-2.0", header.format("", 3): "GPL-3.0", header.format("Lesser ", 3): "LGPL-3.0",
         bsd.format(""): "BSD-2-Clause", bsd.format("\n3. Neither the name nor contributors may be used to endorse or promote products."): "BSD-3-Clause",
     }
     rows = scan_licenses(documents([f"A story of the sea. {t}\nand more" for t in wanted] + ["The MIT students drive without a license"])).orderBy("doc_id").collect()
@@ -135,3 +135,30 @@ def test_layout_names_around_an_article(layout):
 def test_article_in_a_form_and_open_comment():
     assert host_texts(["<form><label>Name</label><main><p>Text</p></main></form>"]) == ["Text"]
     assert host_texts(["<p>Seen</p><!-- <p>Not seen</p> <b>"]) == ["Seen"]
+
+
+GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software"
+AS_IS = ' THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND'
+KEEP = " The above copyright notice and this permission notice shall be included in all copies."
+BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+
+
+def test_licenses_that_look_alike(documents):
+    wanted = {
+        "This tool is licensed under the GPLv3": ["GPL-3.0"], "distributed under the LGPL v2.1": ["LGPL-2.1"], "License: MIT": ["MIT"], "License: see the file": [],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT OR Apache-2.0"], "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0": ["GPL-2.0-or-later WITH Classpath-exception-2.0"],
+        "SPDX-License-Identifier: (mit or BSD-2-Clause) AND ISC": ["(MIT OR BSD-2-Clause) AND ISC"], "(SPDX-License-Identifier: MIT)": ["MIT"],
+        "It is not licensed under the MIT License.": [], "This isn't released under the MIT License. Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        GRANT: ["MIT"], GRANT + KEEP + AS_IS: ["MIT"], GRANT + AS_IS: ["MIT-0"], GRANT + KEEP + " The Software shall be used for Good, not Evil." + AS_IS: ["JSON"],
+        "Released under the BSD 2-Clause License": ["BSD-2-Clause"], BSD + "keep this list. " * 400 + "This software is provided by the authors": ["BSD-2-Clause"],
+        BSD + "keep this list. " * 400 + "Do not use names to endorse or promote products. This software is provided by the authors": ["BSD-3-Clause"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice "
+        "and this permission notice appear in all copies.": ["ISC"],
+        "Distributed under the Boost Software License, Version 1.0. (See the file)": ["BSL-1.0"], "available under the Eclipse Public License v2.0": ["EPL-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Everyone is permitted to copy": ["GPL-3.0"],
+        "Apache License\n    Version 2.0, January 2004\n    http://www.apache.org/licenses/\n\n TERMS AND CONDITIONS": ["Apache-2.0"],
+    }
+    found = [[] for _ in wanted]
+    for r in scan_licenses(documents(list(wanted))).orderBy("doc_id", "start").collect():
+        found[r.doc_id].append(r.license)
+    assert dict(zip(wanted, found)) == wanted
