@@ -13,6 +13,7 @@ sequences of its own, and those of an earlier phase have smaller numbers.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator
@@ -23,8 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forgeline.llm.frames import checkpointed, text_slices
+from forgeline.llm.frames import text_slices
 from forgeline.llm.tokens import word_tokenizer
+from forgeline.sources.store import shared_dir
 from forgeline.sources.tables import broadcast_if_small
 
 #: Follows the tokens of every document.
@@ -60,15 +62,15 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
-            rows = []
             texts = [t if isinstance(t, str) else "" for t in batch["text"]]
-            coded = (ids for part in text_slices(texts, 1_000_000) for ids in tokenizer.batch_ids(texts[part]))
-            for doc_id, phase, ids in zip(batch["doc_id"], batch["phase"], coded):
-                ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start : start + capacity]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), phase) + ((part.astype(np.int32),) if with_ids else ()))
-            yield pd.DataFrame(rows, columns=names)
+            for some in text_slices(texts, 1_000_000):      # passed on one by one, so that few ids are held
+                rows = []
+                for doc_id, phase, ids in zip(batch["doc_id"][some], batch["phase"][some], tokenizer.batch_ids(texts[some])):
+                    ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
+                    for piece, start in enumerate(range(0, len(ids), capacity)):
+                        part = ids[start : start + capacity]
+                        rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), phase) + ((part.astype(np.int32),) if with_ids else ()))
+                yield pd.DataFrame(rows, columns=names)
 
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long, phase int"
     schema += ", ids array<int>" if with_ids else ""
@@ -212,4 +214,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
 
     Repeated rows are each packed.  An empty table gives an empty result.
     """
-    return pack_pieces(checkpointed(token_pieces(documents, tokenizer_path, capacity, with_ids, phase)), capacity)
+    # as Parquet, token ids take less than half the room of a checkpoint
+    path = f"{shared_dir(documents.sparkSession)}/pieces-{uuid.uuid4().hex}"
+    token_pieces(documents, tokenizer_path, capacity, with_ids, phase).write.parquet(path)
+    return pack_pieces(documents.sparkSession.read.parquet(path), capacity)
