@@ -3,8 +3,10 @@
 import hashlib
 import random
 
+import numpy as np
 import xxhash
 
+from forgeline.llm import exact_dedup
 from forgeline.llm.components import component_labels
 from forgeline.llm.exact_dedup import LONGEST_CHUNK, chunks, exact_duplicates
 from forgeline.llm.simhash_dedup import fingerprint_links, near_duplicate_groups, text_fingerprint
@@ -51,6 +53,14 @@ def test_exact_duplicates(documents):
     assert exact_duplicates(documents([])).count() == 0
 
 
+def test_repeated_identifiers_are_all_marked(spark):
+    identifiers = [exact_dedup._identifier(b"%d" % i, 16) for i in range(500)] + [b"\x00", b"\xff"]
+    marks = exact_dedup._marks(spark.createDataFrame([(bytearray(i),) for i in identifiers], "identifier binary"))
+    marked = np.flatnonzero(np.unpackbits(marks, bitorder="little"))
+    assert set(marked) == {exact_dedup._place(i) for i in identifiers}
+    assert not exact_dedup._marks(spark.createDataFrame([], "identifier binary")).any()
+
+
 def test_clashing_identifiers_are_redrawn(documents):
     texts = [f"text number {i // 2}" for i in range(600)]      # more texts than one byte tells apart
     rows = exact_duplicates(documents(texts), identifier_bytes=1).collect()
