@@ -252,7 +252,7 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             if not net.languages:
                 out.loc[places, "lang_pred"] = None
             else:
-                for part in text_slices(texts, 8_000_000):
+                for part in text_slices(texts, 1_000_000):
                     probs, share = pooled_probabilities(net, texts[part])
                     best, rows = probs.argmax(axis=1), np.arange(len(probs))
                     at = places[part]

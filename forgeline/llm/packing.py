@@ -187,15 +187,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     for r in pieces.groupBy(phase.alias("phase"), "length").count().collect():
         counts[r["phase"]][r["length"]] = r["count"]
     plan = phased_plan(counts, capacity)
-    kind = plan["phase"] * (capacity + 1) + plan["length"]      # pieces of one phase and length
-    shared = pieces.sparkSession.sparkContext.broadcast(plan[["rank", "sequence", "offset"]].assign(kind=kind)[["kind", "rank", "sequence", "offset"]].to_numpy(np.int64))
+    plan["kind"] = plan["phase"] * (capacity + 1) + plan["length"]      # pieces of one phase and length
+    in_order = plan.sort_values(["kind", "rank"])[["kind", "rank", "sequence", "offset"]]
+    shared = pieces.sparkSession.sparkContext.broadcast(in_order.to_numpy(np.int64))
     place = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     @F.pandas_udf(place)
     def placed(kind: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        rows = shared.value
-        order = np.lexsort((rows[:, 1], rows[:, 0]))
-        keys = rows[order]
+        keys = shared.value
         first = np.searchsorted(keys[:, 0], kind, "left")
         last = np.searchsorted(keys[:, 0], kind, "right")
         at = np.empty(len(kind), np.int64)
@@ -216,5 +215,5 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
     """
     # as Parquet, token ids take less than half the room of a checkpoint
     path = f"{shared_dir(documents.sparkSession)}/pieces-{uuid.uuid4().hex}"
-    token_pieces(documents, tokenizer_path, capacity, with_ids, phase).write.parquet(path)
+    token_pieces(documents, tokenizer_path, capacity, with_ids, phase).write.option("compression", "zstd").parquet(path)
     return pack_pieces(documents.sparkSession.read.parquet(path), capacity)
