@@ -56,3 +56,10 @@ def test_export_text_forms(spark):
     assert [r[0] for r in rows] == ["0", "10000000", "0.1", "NaN", None, "-0.000025"]
     assert [r[1] for r in rows[:3]] == [
         "2026-03-05 08:01:17.63 UTC", "2026-03-05 08:01:17 UTC", "2026-03-05 08:01:17.000001 UTC"]
+
+
+def test_export_text_of_extreme_numbers(spark):
+    values = [1e22, 123456789012345.0, -5e-9, 1 / 3, -0.0, float("inf"), float("-inf"), 0.058500000000000003]
+    df = spark.createDataFrame([(v,) for v in values], "v double").coalesce(1)
+    assert [r[0] for r in df.select(plain_number(F.col("v"))).collect()] == [
+        "10000000000000000000000", "123456789012345", "-0.000000005", "0.3333333333333333", "-0", "Infinity", "-Infinity", "0.0585"]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgeline.operators.clean import RAW_COLUMNS
-from forgeline.plans import incremental, pipeline
+from forgeline.plans import exports, incremental, pipeline
 from forgeline.sources.bucketed import publish_bucketed
 from forgeline.sources.store import TableStore
 from helpers import at, raw_df, reading, worked_example_rows
@@ -81,3 +81,10 @@ def test_bucketed_tables_join_without_a_shuffle(spark):
         assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
+
+
+def test_exported_rows_are_hashed_once(spark):
+    base, features = exports.stored_outputs(pipeline.kinematics(raw_df(spark, worked_example_rows())))
+    for table in (base, features):
+        assert "sha2" not in table._jdf.queryExecution().toString()     # read as stored, not hashed again
+    assert base.join(features, ["run_uuid", "time", "trns_record_hash_code"]).count() == base.count() == 5
