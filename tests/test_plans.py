@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from forgeline.operators.clean import clean_readings
 from forgeline.operators.stats import runtime_stats
 from forgeline.plans import pipeline
 from forgeline.sources.tables import read_table
@@ -47,3 +48,14 @@ def test_runtime_stats_reads_only_the_columns_it_needs(spark, raw):
     plan = _plan(spark, runtime_stats(pipeline.kinematics(raw)))
     schemas = [ln for ln in plan.splitlines() if ln.startswith("ReadSchema")]
     assert schemas and all("sensor_type" not in s for s in schemas)
+
+
+def _shuffled_columns(plan):
+    """Input columns of every exchange."""
+    parts = [part.splitlines() for part in plan.split("\n\n") if " Exchange" in part.split("\n")[0] and part.startswith("(")]
+    return [line for part in parts for line in part if line.startswith("Input")]
+
+
+def test_clean_readings_shuffle_raw_values_and_no_hashes(spark, raw):
+    [columns] = _shuffled_columns(_plan(spark, clean_readings(raw)))
+    assert "raw_record_hash_code" not in columns
