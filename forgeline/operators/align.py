@@ -26,13 +26,14 @@ def channel_values(layout: SensorLayout = DEFAULT_LAYOUT):
     return [F.when(F.col("channel") == F.lit(c), F.col("value")).alias(c) for c in layout.channels]
 
 
-def pivot_channels(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None) -> DataFrame:
+def pivot_channels(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None, carry=()) -> DataFrame:
     """One wide row per clean reading; a reading on an unknown channel gives
-    an all-null row, which is kept so that its instant still counts."""
+    an all-null row, which is kept so that its instant still counts.
+    ``carry`` names extra columns to pass through."""
     return with_channel(clean).select(
         "time", "run_uuid", "raw_record_hash_code",
         audit_stamp(etl_ts).alias("etl_update_ts"),
-        *channel_values(layout),
+        *channel_values(layout), *carry,
     )
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from forgeline.config import DEFAULT_LAYOUT, SensorLayout
 from forgeline.operators import blocks
 from forgeline.operators.align import match_timestamps, observed_samples, pivot_channels
-from forgeline.operators.clean import clean_columns, clean_readings
+from forgeline.operators.clean import clean_columns, clean_readings, distinct_readings
 from forgeline.operators.fill import base_values_columns, midpoint_fill
 from forgeline.operators.kinematics import (
     accel_columns,
@@ -99,18 +99,21 @@ def kinematics_of(readings: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT) ->
     return with_kinematics(midpoint_fill(observed_samples(readings, layout), layout), layout)
 
 
-def staged_instants(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None) -> DataFrame:
-    """Distinct ``(run, time, twelve channels)`` of the staged tables, gaps still open.
+def matched_readings(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None, carry=()) -> DataFrame:
+    """Pivot and match, as published, the rows of :func:`distinct_readings`.
 
-    Clean, pivot and match as published.  Every grouping includes the time
-    block, so after the first repartition no other large shuffle is needed.
+    Every grouping includes the time block by which these were dealt, so none
+    needs a shuffle of its own.
     """
+    wide = pivot_channels(clean, layout, etl_ts, carry=(blocks.US, blocks.BLK))
+    return match_timestamps(wide, layout, etl_ts, instant_keys=("run_uuid", blocks.BLK, "time"), carry=carry)
+
+
+def staged_instants(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None) -> DataFrame:
+    """Distinct ``(run, time, twelve channels)`` of the staged tables, gaps still open."""
     etl_ts = etl_ts or now_utc()
-    clean = clean_readings(raw, etl_ts)
-    wide = pivot_channels(clean, layout, etl_ts)
-    wide = blocks.cluster_by_block(blocks.add_block(wide, layout.block_us), ["run_uuid"])
-    matched = match_timestamps(wide, layout, etl_ts, instant_keys=("run_uuid", blocks.BLK, "time"),
-                               carry=(blocks.US, blocks.BLK))
+    clean = distinct_readings(raw, etl_ts, layout=layout)
+    matched = matched_readings(clean, layout, etl_ts, carry=(blocks.US, blocks.BLK))
     return matched.drop("raw_record_hash_code", "etl_update_ts").dropDuplicates(
         ["run_uuid", blocks.BLK, "time", *layout.channels]
     )
@@ -214,10 +217,9 @@ def pivot_channels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_timestamps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide rows sharing same-instant values, written as the matched work table."""
     etl_ts = now_utc()
-    clean = clean_readings(read_readings(spark, data_dir), etl_ts)
-    matched = match_timestamps(pivot_channels(clean, DEFAULT_LAYOUT, etl_ts), DEFAULT_LAYOUT, etl_ts)
+    clean = distinct_readings(read_readings(spark, data_dir), etl_ts)
     store = TableStore(spark)
-    store.replace(WORK_LAYER, "timestamps_matched", matched)
+    store.replace(WORK_LAYER, "timestamps_matched", matched_readings(clean, DEFAULT_LAYOUT, etl_ts))
     return store.read(WORK_LAYER, "timestamps_matched")
 
 

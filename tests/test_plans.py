@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from forgeline.operators.clean import clean_readings
+from forgeline.operators.clean import clean_readings, distinct_readings
 from forgeline.operators.stats import runtime_stats
 from forgeline.plans import pipeline
 from forgeline.sources.tables import read_table
@@ -59,3 +59,8 @@ def _shuffled_columns(plan):
 def test_clean_readings_shuffle_raw_values_and_no_hashes(spark, raw):
     [columns] = _shuffled_columns(_plan(spark, clean_readings(raw)))
     assert "raw_record_hash_code" not in columns
+
+
+def test_matched_readings_are_shuffled_once(spark, raw):
+    [columns] = _shuffled_columns(_plan(spark, pipeline.matched_readings(distinct_readings(raw))))
+    assert "raw_record_hash_code" not in columns
