@@ -109,10 +109,16 @@ def matched_readings(clean: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, et
     return match_timestamps(wide, layout, etl_ts, instant_keys=("run_uuid", blocks.BLK, "time"), carry=carry)
 
 
-def staged_instants(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None) -> DataFrame:
-    """Distinct ``(run, time, twelve channels)`` of the staged tables, gaps still open."""
+def staged_instants(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None, keyed: bool = False) -> DataFrame:
+    """Distinct ``(run, time, twelve channels)`` of the staged tables, gaps still open.
+
+    ``keyed`` leaves out rows without a run or time.  Joins do so too; done first,
+    all branches of a plan share one shuffle of the readings.
+    """
     etl_ts = etl_ts or now_utc()
     clean = distinct_readings(raw, etl_ts, layout=layout)
+    if keyed:
+        clean = blocks.keyed_rows(clean, ["run_uuid", blocks.BLK])
     matched = matched_readings(clean, layout, etl_ts, carry=(blocks.US, blocks.BLK))
     return matched.drop("raw_record_hash_code", "etl_update_ts").dropDuplicates(
         ["run_uuid", blocks.BLK, "time", *layout.channels]
@@ -122,7 +128,7 @@ def staged_instants(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_t
 def staged_base_values(raw: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, etl_ts=None) -> DataFrame:
     """Base values exactly as the staged tables produce them, gaps filled as in the fused plan."""
     etl_ts = etl_ts or now_utc()
-    collapsed = staged_instants(raw, layout, etl_ts)
+    collapsed = staged_instants(raw, layout, etl_ts, keyed=True)
     # A gap is null on every row of its instant, so its fill comes from other
     # instants.  Filling the per-instant minima once and sharing the result
     # with every row of the instant makes the choice at a conflicting

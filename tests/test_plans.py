@@ -64,3 +64,8 @@ def test_clean_readings_shuffle_raw_values_and_no_hashes(spark, raw):
 def test_matched_readings_are_shuffled_once(spark, raw):
     [columns] = _shuffled_columns(_plan(spark, pipeline.matched_readings(distinct_readings(raw))))
     assert "raw_record_hash_code" not in columns
+
+
+def test_staged_values_shuffle_no_hashes(spark, raw):
+    columns = _shuffled_columns(_plan(spark, pipeline.staged_base_values(raw)))
+    assert columns and not any("raw_record_hash_code" in c for c in columns)
