@@ -7,7 +7,7 @@ import pytest
 
 from forgeline.operators.clean import clean_readings, distinct_readings
 from forgeline.operators.stats import runtime_stats
-from forgeline.plans import pipeline
+from forgeline.plans import incremental, pipeline
 from forgeline.sources.tables import read_table
 
 
@@ -69,3 +69,9 @@ def test_matched_readings_are_shuffled_once(spark, raw):
 def test_staged_values_shuffle_no_hashes(spark, raw):
     columns = _shuffled_columns(_plan(spark, pipeline.staged_base_values(raw)))
     assert columns and not any("raw_record_hash_code" in c for c in columns)
+
+
+def test_delivery_report_shuffles_no_hashes(spark, raw, data_root):
+    delivered = read_table(spark, f"{data_root}/sf0.001", "delivered_readings")
+    columns = _shuffled_columns(_plan(spark, incremental.late_delivery_report(raw, delivered)))
+    assert columns and not any("hash" in c or "_h#" in c for c in columns)
