@@ -80,14 +80,26 @@ def rolling_force_mean(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, wi
 
 
 def rolling_max_speed(kin: DataFrame, layout: SensorLayout = DEFAULT_LAYOUT, window_ms: int = 1000) -> DataFrame:
-    """Highest ``v1``/``v2`` over the trailing ``(t - window, t]``."""
-    look = window_ms * 1000
-    df = blocks.with_halo(kin.select("run_uuid", "time", blocks.US, blocks.BLK, *[f"v{r}" for r in layout.robots]),
-                          look, layout.block_us)
-    w = Window.partitionBy("run_uuid", "_hblk").orderBy(blocks.US).rangeBetween(-(look - 1), 0)
+    """Highest ``v1``/``v2`` over the trailing ``(t - window, t]``.
+
+    Time is cut into slices as long as the window, which then covers its own slice
+    up to ``t`` and the end of the slice before.  Both are running maxima, so a
+    sample costs the same however many others lie in its window.
+    """
+    look, speeds = window_ms * 1000, [f"v{r}" for r in layout.robots]
+    in_slice, native = Window.partitionBy("run_uuid", "_slice"), F.col("_native")
+    sliced = kin.select("run_uuid", "time", blocks.US, *speeds, blocks.time_block(look).alias("_slice"))
+    running = sliced.withColumns(
+        {f"{v}_so_far": F.max(v).over(in_slice.orderBy(blocks.US)) for v in speeds} | {f"{v}_to_end": F.max(v).over(in_slice.orderBy(F.desc(blocks.US))) for v in speeds})
+    own = F.struct(F.lit(True).alias("_native"), "_slice", F.col(blocks.US).alias("_at"), *[F.col(f"{v}_so_far").alias(v) for v in speeds])
+    # what a sample and those after it reach counts in the next slice until the sample leaves the window
+    leaving = F.struct(F.lit(False).alias("_native"), (F.col("_slice") + 1).alias("_slice"), (F.col(blocks.US) + look).alias("_at"),
+                       *[F.col(f"{v}_to_end").alias(v) for v in speeds])
+    moments = running.select("run_uuid", "time", F.explode(F.array(own, leaving)).alias("_m")).select("run_uuid", "time", "_m.*")
+    still_in = in_slice.orderBy(F.desc("_at"), F.desc("_native")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     label = "1s" if window_ms == 1000 else f"{window_ms}ms"
-    cols = [F.max(f"v{r}").over(w).alias(f"v{r}_max_{label}") for r in layout.robots]
-    return df.select("run_uuid", "time", "_native", *cols).where("_native").drop("_native")
+    cols = [F.greatest(v, F.last(F.when(~native, F.col(v)), ignorenulls=True).over(still_in)).alias(f"{v}_max_{label}") for v in speeds]
+    return moments.select("run_uuid", "time", "_native", *cols).where(native).drop("_native")
 
 
 # ------------------------------------------------------------ idle time
