@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from forgeline.llm.html_text import extract_main_text, host_texts, pages_sharing
+from forgeline.llm.html_text import _packed, _unpacked, extract_main_text, host_texts, page_blocks, pages_sharing
 from forgeline.llm.license_scan import NOTICES, scan_licenses
 from forgeline.llm.vector_search import integer_vectors, top_k_search
 
@@ -82,6 +82,16 @@ def test_texts_do_not_depend_on_the_size_of_parts(spark):
     assert not any("library" in t or "coffee" in t for t in texts[1].values())
 
 
+def test_words_known_from_other_pages_take_little_room():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(60)]      # made up for the test
+    page = f"<article><p>{' '.join(words)}</p></article>"
+    for html in (page, "", None):
+        for sample in (b"", " ".join(words).encode()):
+            assert _unpacked(_packed(html, sample), sample) == page_blocks(html)
+    assert len(_packed(page, " ".join(words).encode())) < len(_packed(page, b"")) / 4
+
+
 def test_repeated_notice_within_articles():
     notice = "Share this story with everyone you know and tell us what you think of it"
     quote = "a passage that only three of the pages quote word for word in their articles"
