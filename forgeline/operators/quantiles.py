@@ -13,8 +13,10 @@ data shrinks by about the bucket count per round; a target is settled when
 its slice holds one distinct value or few enough rows to rank them in a
 bounded window.
 
-The rows of a group carry a salt and the targets are joined to them on group
-and salt, so one large group is looked through by many tasks.
+The ranges to look through are broadcast, so the values stay where they are.  If
+there are too many groups for that, the rows of a group carry a salt and the
+ranges are joined to them on group and salt, so one large group is still looked
+through by many tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +27,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Ranges of at most so many groups are broadcast.
+MOST_BROADCAST = 100_000
+
+
+def _within(vals: DataFrame, ranges: DataFrame, keys: Sequence[str], salts: int) -> DataFrame:
+    """Values of each group with every range, from ``L`` to ``U``, that holds them."""
+    others = [c for c in ranges.columns if c not in keys]
+    per_group = ranges.groupBy(*keys).agg(F.collect_list(F.struct(*others)).alias("_ranges"))
+    if per_group.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST:
+        met = vals.join(F.broadcast(per_group), list(keys))
+    else:
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("_salt")
+        met = vals.join(per_group.select("*", every_salt), [*keys, "_salt"])
+    holding = F.filter("_ranges", lambda r: (F.col("_v") >= r["L"]) & (F.col("_v") <= r["U"]))
+    return met.select(*keys, "_v", F.inline(holding))
+
+
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -67,28 +86,28 @@ def exact_percentiles(
     ).checkpoint(eager=True)
 
     tkeys = [*keys, "qi", "side"]
-    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("_salt")
     while True:
         open_t = state.where(F.col("answer").isNull() & (F.col("_n") > 0))
         if open_t.isEmpty():
             break
-        rows = vals.join(open_t.select(*tkeys, "L", "U", "r", every_salt), [*keys, "_salt"]).where(
-            (F.col("_v") >= F.col("L")) & (F.col("_v") <= F.col("U")))
+        # targets that look through one range share its counts
+        ranges = open_t.select(*keys, "L", "U").distinct()
+        rows = _within(vals, ranges, keys, salts)
         scale = F.when(F.col("U") - F.col("L") == infinite, 0.5).otherwise(1.0)      # a range wider than the largest number
         low = F.col("L") * scale
         slice_ = F.least(F.floor((F.col("_v") * scale - low) / (F.col("U") * scale - low) * F.lit(buckets)).cast("long"),
                          F.lit(buckets - 1))
-        counts = rows.groupBy(*tkeys, slice_.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"),
-            F.first("r").alias("r"))
-        w = Window.partitionBy(*tkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        counts = rows.groupBy(*keys, "L", "U", slice_.alias("_b")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
+        w = Window.partitionBy(*keys, "L", "U").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-        hit = counts.where((F.col("_before") <= F.col("r")) & (F.col("r") < F.col("_before") + F.col("_c")))
+        hit = counts.join(open_t.select(*tkeys, "L", "U", "r"), [*keys, "L", "U"]).where(
+            (F.col("_before") <= F.col("r")) & (F.col("r") < F.col("_before") + F.col("_c")))
         hit = hit.select(*tkeys, F.col("_bmin").alias("L2"), F.col("_bmax").alias("U2"),
                          (F.col("r") - F.col("_before")).alias("r2"), F.col("_c").alias("c2")).checkpoint(eager=True)
         # slices small enough are ranked directly, inside a window of at most `small` rows
-        few = hit.where((F.col("c2") <= small) & (F.col("L2") != F.col("U2"))).select("*", every_salt)
-        ranked = vals.join(few, [*keys, "_salt"]).where((F.col("_v") >= F.col("L2")) & (F.col("_v") <= F.col("U2")))
+        few = hit.where((F.col("c2") <= small) & (F.col("L2") != F.col("U2")))
+        ranked = _within(vals, few.select(*tkeys, F.col("L2").alias("L"), F.col("U2").alias("U"), "r2"), keys, salts)
         wr = Window.partitionBy(*tkeys).orderBy("_v")
         exact = ranked.withColumn("_k", F.row_number().over(wr) - 1).where(F.col("_k") == F.col("r2")).select(
             *tkeys, F.col("_v").alias("_exact"))

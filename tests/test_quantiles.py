@@ -3,6 +3,9 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from forgeline.operators import quantiles
 from forgeline.operators.quantiles import exact_percentiles
 
 
@@ -42,3 +45,18 @@ def test_infinite_and_huge_values_count(spark):
             low, high = held[int(at)], held[min(int(at) + 1, len(held) - 1)]
             want = low if low == high or part == 0 else (1 - part) * low + part * high
             assert r[f"p_{i}"] == pytest.approx(want, rel=1e-12), (r.k, q)
+
+
+def test_percentiles_of_one_range_share_their_counts(spark, monkeypatch):
+    looked_through, within = [], quantiles._within
+    monkeypatch.setattr(quantiles, "_within", lambda vals, ranges, *rest: looked_through.append(ranges.count()) or within(vals, ranges, *rest))
+    df = spark.range(1000).select(F.lit("g").alias("k"), F.col("id").cast("double").alias("v"))
+    [found] = exact_percentiles(df, ["k"], "v", [0.25, 0.5, 0.75]).collect()
+    assert looked_through[0] == 1
+    assert (found.p_0, found.p_1, found.p_2) == (249.75, 499.5, 749.25)
+
+
+def test_more_groups_than_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MOST_BROADCAST", 1)
+    df = spark.range(3000).select((F.col("id") % 3).alias("k"), F.floor(F.col("id") / 3).cast("double").alias("v"))
+    assert {(r.k, r.p_0) for r in exact_percentiles(df, ["k"], "v", [0.5], buckets=16, small=8).collect()} == {(k, 499.5) for k in range(3)}
